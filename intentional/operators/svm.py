@@ -83,9 +83,11 @@ class OneVsRestSvm:
         m = self.margins(df, keep, text_col)
         labels = F.array(*[F.lit(float(x)) for x in self.labels])
         top = F.array_max("margins")
+        # element_at with a null index must not be reached: guard it explicitly.
+        position = F.array_position("margins", top).cast("int")
         return m.select(
             *keep,
-            F.element_at(labels, F.array_position("margins", top).cast("int")).alias("prediction"),
+            F.when(position.isNotNull(), F.element_at(labels, position)).alias("prediction"),
             top.alias("margin"),
         )
 
