@@ -20,12 +20,9 @@ all merging lands on ``K`` reducers.  Here training explodes each row's
 sparse counts, pre-aggregates per task and shuffles on ``(label, bucket)``,
 which spreads over up to ``K * V`` keys and ships only occupied buckets.
 
-Scoring needs no Python: the per-bucket model table has at most ``V`` rows
-(one array of ``K`` doubles each), a size known before the job runs, so it
-is broadcast when ``V * K`` is small enough and shuffle-joined otherwise.
-Each row's terms are exploded, joined, and summed back per row; the sum is
-pre-aggregated inside the task that holds the row, so the shuffle carries
-about one small record per scored row.
+Scoring is a :class:`~intentional.operators.linear.LinearScorer`: bias =
+log priors, default = the log likelihood of an unseen bucket, and a
+per-bucket table of at most ``V`` rows listing where a class differs.
 """
 
 from __future__ import annotations
@@ -38,10 +35,7 @@ from pyspark.sql import functions as F
 
 from intentional.functions.text import FeatureSettings, add_features, sparse_terms
 from intentional.operators import model_store
-
-# Broadcast the per-bucket model table only while V * (8K + 32) bytes stays
-# below this bound; above it the table is joined by a shuffle.
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+from intentional.operators.linear import LinearScorer
 
 KIND = "naive_bayes"
 
@@ -122,68 +116,37 @@ class NaiveBayesModel:
     def bucket_table(self) -> DataFrame:
         """One row per bucket the model knows: idf weight and excess per class.
 
-        ``excess[c] = theta_cj - default_c``, 0 where class ``c`` never saw
-        bucket ``j``; together with the per-row total this gives exact scores
-        while listing only occupied buckets.
+        ``coef[c] = theta_cj - default_c``, 0 where class ``c`` never saw
+        bucket ``j``; with the per-row total this gives exact scores while
+        listing only occupied buckets.
         """
         if self._bucket_table is not None:
             return self._bucket_table
         defaults = self.default_log_likelihoods
-        lik = self.likelihoods
         excess = [
             F.sum(
                 F.when(F.col("label") == F.lit(float(lab)), F.col("log_likelihood") - F.lit(d)).otherwise(0.0)
             ).alias(f"e{i}")
             for i, (lab, d) in enumerate(zip(self.labels, defaults))
         ]
-        wide = lik.groupBy("bucket").agg(*excess)
-        wide = wide.select("bucket", F.array(*[F.col(f"e{i}") for i in range(self.num_classes)]).alias("excess"))
+        wide = self.likelihoods.groupBy("bucket").agg(*excess)
+        wide = wide.select("bucket", F.array(*[F.col(f"e{i}") for i in range(self.num_classes)]).alias("coef"))
         if self.idf is not None:
-            wide = self.idf.select("bucket", "idf").join(wide, "bucket", "full_outer")
+            wide = self.idf.select("bucket", F.col("idf").alias("weight")).join(wide, "bucket", "full_outer")
         else:
-            wide = wide.withColumn("idf", F.lit(1.0))
+            wide = wide.withColumn("weight", F.lit(1.0))
         self._bucket_table = wide.checkpoint(eager=True)
         return self._bucket_table
 
-    def _default_idf(self) -> float:
-        return math.log(self.n_idf_rows + 1.0) if self.idf is not None else 1.0
-
-    def _joinable_table(self) -> DataFrame:
-        table = self.bucket_table()
-        est = self.settings.num_features * (8 * self.num_classes + 32)
-        return F.broadcast(table) if est <= BROADCAST_LIMIT_BYTES else table
+    def scorer(self) -> LinearScorer:
+        default_weight = math.log(self.n_idf_rows + 1.0) if self.idf is not None else 1.0
+        return LinearScorer(self.labels, self.log_priors, self.default_log_likelihoods, self.bucket_table(),
+                            self.settings, default_weight)
 
     def class_scores(self, df: DataFrame, key_cols: list[str], text_col: str,
                      carry_cols: list[str] | tuple = ()) -> DataFrame:
-        """Per row: ``scores`` (array of K log scores) and ``_has_text``.
-
-        ``key_cols`` must identify a row; ``carry_cols`` are small columns
-        kept alongside (they are grouped with the key, so keep long texts out).
-        """
-        keys = list(key_cols) + [c for c in carry_cols if c not in key_cols]
-        base = df.select(
-            *keys,
-            F.coalesce(F.col(text_col), F.lit("")).alias("_text"),
-            F.col(text_col).isNotNull().alias("_has_text"),
-        )
-        feats = add_features(base, "_text", self.settings)
-        terms = feats.select(*keys, "_has_text", F.explode_outer(sparse_terms("features")).alias("_t"))
-        terms = terms.select(
-            *keys, "_has_text", F.col("_t.bucket").alias("bucket"), F.col("_t.x").alias("x")
-        )
-        joined = terms.join(self._joinable_table(), "bucket", "left")
-        w = F.col("x") * F.coalesce(F.col("idf"), F.lit(self._default_idf()))
-        sums = [F.sum(w).alias("_total")] + [
-            F.sum(w * F.coalesce(F.col("excess")[i], F.lit(0.0))).alias(f"_s{i}")
-            for i in range(self.num_classes)
-        ]
-        grouped = joined.groupBy(*keys, "_has_text").agg(*sums)
-        total = F.coalesce(F.col("_total"), F.lit(0.0))
-        scores = [
-            F.lit(p) + F.lit(d) * total + F.coalesce(F.col(f"_s{i}"), F.lit(0.0))
-            for i, (p, d) in enumerate(zip(self.log_priors, self.default_log_likelihoods))
-        ]
-        return grouped.select(*keys, "_has_text", F.array(*scores).alias("scores"))
+        """Per row: keys, carried columns, ``_has_text`` and ``scores`` (K log scores)."""
+        return self.scorer().scores(df, key_cols, text_col, carry_cols)
 
     def predict(self, df: DataFrame, key_cols: list[str], text_col: str,
                 carry_cols: list[str] | tuple = (), with_probabilities: bool = False) -> DataFrame:
@@ -192,22 +155,8 @@ class NaiveBayesModel:
         A null text gives nulls; a text of fewer than two tokens is decided by
         the priors alone.
         """
-        s = self.class_scores(df, key_cols, text_col, carry_cols)
-        labels = F.array(*[F.lit(float(x)) for x in self.labels])
-        top = F.array_max("scores")
-        sum_exp = F.aggregate("scores", F.lit(0.0), lambda acc, v: acc + F.exp(v - top))
-        has = F.col("_has_text")
-        out = s.select(
-            *[c for c in s.columns if c not in ("scores", "_has_text")],
-            F.when(has, F.element_at(labels, F.array_position("scores", top).cast("int"))).alias("prediction"),
-            F.when(has, F.lit(1.0) / sum_exp).alias("probability"),
-            *(
-                [F.when(has, F.transform("scores", lambda v: F.exp(v - top) / sum_exp)).alias("probabilities")]
-                if with_probabilities
-                else []
-            ),
-        )
-        return out
+        sc = self.scorer()
+        return sc.top(sc.scores(df, key_cols, text_col, carry_cols), True, with_probabilities)
 
     # -- persistence ---------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> str:

@@ -11,29 +11,37 @@ Two steps around MLlib's ``OneVsRest``:
   labels are sorted, indexed, and predictions are mapped back to label
   values, so a gap (labels {0, 5}) or a class lost by the split never shifts
   a prediction.
-* **Occupied buckets only.**  A ``VectorSlicer`` keeps the buckets some
-  training row uses.  Under standardization a bucket that never occurs has
-  zero variance and a zero weight, so the slice changes no margin, while
-  every solver iteration now works on vectors a fraction of the 2^18 width.
-  At most ``num_features`` indices reach the driver.
-
-The slicer and the classifier are saved as one ``PipelineModel`` together
-with the feature settings and the label set.
+* **Occupied buckets only.**  When training rows use a small share of the
+  buckets, a ``VectorSlicer`` keeps just those.  Under standardization a
+  bucket that never occurs has zero variance and a zero weight, so the
+  slice changes no margin, while every solver iteration works on vectors a
+  fraction of the 2^18 width.  At most ``num_features`` indices reach the
+  driver.  When most buckets are used, slicing would cost more per row than
+  it saves and the vectors pass unchanged.
+
+The first stage and the classifier are saved as one ``PipelineModel``
+together with the feature settings and the label set.  Scoring does not use
+``OneVsRestModel.transform``: the class models' coefficients (already on
+the raw-count scale) become a :class:`LinearScorer`, the same JVM-side
+join and aggregate that scores Naive Bayes, so margins need no Python and
+work in stream micro-batches too.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, OneVsRest
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer, VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentional.functions.text import FeatureSettings, add_features
 from intentional.operators import model_store
+from intentional.operators.linear import LinearScorer
 
 KIND = "one_vs_rest_svm"
 
@@ -56,44 +64,73 @@ class OneVsRestSvm:
     def num_classes(self) -> int:
         return len(self.labels)
 
+    _scorer: LinearScorer | None = None
+
     @property
-    def slicer(self) -> VectorSlicer:
-        return self.pipeline.stages[0]
+    def slicer(self) -> VectorSlicer | None:
+        first = self.pipeline.stages[0]
+        return first if isinstance(first, VectorSlicer) else None
 
     @property
     def ovr(self):
-        return self.pipeline.stages[1]
+        return self.pipeline.stages[-1]
+
+    def _buckets(self) -> list[int]:
+        return [int(b) for b in self.slicer.getIndices()] if self.slicer is not None else list(
+            range(self.settings.num_features))
+
+    def coefficient_matrix(self) -> np.ndarray:
+        """K x d weights of the class models over the (sliced) buckets, raw-count scale."""
+        return np.vstack([m.coefficients.toArray() for m in self.ovr.models])
 
-    def margins(self, df: DataFrame, keep: list[str], text_col: str) -> DataFrame:
-        """``keep`` columns plus ``margins`` (array of K margins w.x + b).
+    def scorer(self, spark: SparkSession) -> LinearScorer:
+        """The class models as one linear scorer: intercepts plus nonzero bucket weights.
 
-        Rows with a null text are kept with null margins.
+        The weight table (at most ``num_features`` rows of K doubles, model-sized)
+        is built once from the fitted coefficients and checkpointed.
         """
-        base = df.select(*keep, F.coalesce(F.col(text_col), F.lit("")).alias("_text"),
-                         F.col(text_col).isNotNull().alias("_has_text"))
-        feats = add_features(base, "_text", self.settings)
-        out = self.pipeline.transform(feats)
-        return out.select(
-            *keep, "_has_text",
-            F.when(F.col("_has_text"), vector_to_array(F.col("rawPrediction"))).alias("margins"),
-        )
+        if self._scorer is None:
+            coef = self.coefficient_matrix()
+            nz = np.nonzero(np.any(coef != 0.0, axis=0))[0]
+            buckets = np.asarray(self._buckets(), dtype=np.int32)[nz]
+            pdf = pd.DataFrame({"bucket": buckets})
+            for i in range(coef.shape[0]):
+                pdf[f"c{i}"] = coef[i, nz]
+            prev = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled", "false")
+            spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+            try:
+                schema = "bucket int, " + ", ".join(f"c{i} double" for i in range(coef.shape[0]))
+                local = spark.createDataFrame(pdf, schema)
+            finally:
+                spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", prev)
+            table = local.select(
+                "bucket", F.lit(1.0).alias("weight"),
+                F.array(*[F.col(f"c{i}") for i in range(coef.shape[0])]).alias("coef"),
+            ).checkpoint(eager=True)
+            intercepts = [float(m.intercept) for m in self.ovr.models]
+            self._scorer = LinearScorer(self.labels, intercepts, [0.0] * len(intercepts), table, self.settings)
+        return self._scorer
+
+    def margins(self, df: DataFrame, key_cols: list[str], text_col: str,
+                carry_cols: list[str] | tuple = ()) -> DataFrame:
+        """keys, carried columns and ``margins`` (K margins w.x + b on raw counts).
+
+        ``key_cols`` must identify a row.  Rows with a null text get null margins.
+        """
+        s = self.scorer(df.sparkSession).scores(df, key_cols, text_col, carry_cols)
+        keep = [c for c in s.columns if c not in ("scores", "_has_text")]
+        return s.select(*keep, F.when(F.col("_has_text"), F.col("scores")).alias("margins"))
 
-    def predict(self, df: DataFrame, keep: list[str], text_col: str) -> DataFrame:
-        """``keep`` columns plus ``prediction`` (a training label) and its ``margin``."""
-        m = self.margins(df, keep, text_col)
-        labels = F.array(*[F.lit(float(x)) for x in self.labels])
-        top = F.array_max("margins")
-        # element_at with a null index must not be reached: guard it explicitly.
-        position = F.array_position("margins", top).cast("int")
-        return m.select(
-            *keep,
-            F.when(position.isNotNull(), F.element_at(labels, position)).alias("prediction"),
-            top.alias("margin"),
-        )
+    def predict(self, df: DataFrame, key_cols: list[str], text_col: str,
+                carry_cols: list[str] | tuple = ()) -> DataFrame:
+        """keys, carried columns, ``prediction`` (the label of the largest margin,
+        ties to the smaller) and that ``margin``."""
+        sc = self.scorer(df.sparkSession)
+        return sc.top(sc.scores(df, key_cols, text_col, carry_cols), with_softmax=False)
 
     def weights(self, spark: SparkSession) -> DataFrame:
         """label, intercept, bucket, weight for every nonzero weight of every class model."""
-        buckets = list(self.slicer.getIndices())
+        buckets = self._buckets()
         rows = []
         for lab, model in zip(self.labels, self.ovr.models):
             b = float(model.intercept)
@@ -103,6 +140,7 @@ class OneVsRestSvm:
         return spark.createDataFrame(rows, "label double, intercept double, bucket int, weight double")
 
     def save(self, spark: SparkSession, path: str) -> str:
+        """Save the fitted pipeline with its feature settings and label set as a new version."""
         vdir = model_store.begin_save(spark, path, KIND)
         self.pipeline.write().save(f"{vdir}/pipeline")
         model_store.commit_save(spark, vdir, {
@@ -130,27 +168,27 @@ class OneVsRestSvm:
 def fit_one_vs_rest_svm(train: DataFrame, text_col: str = "message", label_col: str = "label",
                         max_iter: int = 30, reg_param: float = 0.1,
                         settings: FeatureSettings = FeatureSettings(),
-                        parallelism: int = 4) -> OneVsRestSvm:
+                        parallelism: int = 4, slice_fraction: float = 0.25) -> OneVsRestSvm:
     """Fit one binary linear SVM per distinct training label."""
     feats = add_features(train.select(F.col(label_col).alias("label"), F.col(text_col).alias("_t")), "_t", settings)
     feats = feats.select("label", "features").persist()
     try:
         labels = [float(r["label"]) for r in feats.select("label").distinct().orderBy("label").collect()]
-        buckets = _occupied_buckets(feats)
-        if not buckets:
-            buckets = [0]
+        if len(labels) < 2:
+            raise ValueError("one-vs-rest needs at least two training labels")
+        buckets = _occupied_buckets(feats) or [0]
         index = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("label")) - 1
         data = feats.select(index.cast("double").alias("_y"), "features")
-        slicer = VectorSlicer(inputCol="features", outputCol="_x", indices=buckets)
-        sliced = slicer.transform(data)
+        if len(buckets) <= slice_fraction * settings.num_features:
+            first = VectorSlicer(inputCol="features", outputCol="_x", indices=buckets)
+        else:
+            first = SQLTransformer(statement="SELECT *, features AS _x FROM __THIS__")
         svm = LinearSVC(featuresCol="_x", labelCol="_y", maxIter=max_iter, regParam=reg_param)
         ovr = OneVsRest(classifier=svm, featuresCol="_x", labelCol="_y", parallelism=parallelism)
-        if len(labels) == 1:
-            raise ValueError("one-vs-rest needs at least two training labels")
-        model = ovr.fit(sliced)
+        model = ovr.fit(first.transform(data))
     finally:
         feats.unpersist()
-    return OneVsRestSvm(labels, PipelineModel(stages=[slicer, model]), settings, max_iter, reg_param)
+    return OneVsRestSvm(labels, PipelineModel(stages=[first, model]), settings, max_iter, reg_param)
 
 
 def binary_svm(train: DataFrame, text_col: str = "message", label_col: str = "label",

@@ -186,7 +186,7 @@ def svm_language_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     return holdout.keyed_holdout_metrics(
         corpus, "doc_id",
         lambda train: fit_one_vs_rest_svm(train, max_iter=SVM_REPORT_ITERATIONS),
-        lambda m, test: m.predict(test, ["doc_id", "label"], "message"),
+        lambda m, test: m.predict(test, ["doc_id"], "message", carry_cols=["label"]),
     )
 
 
@@ -212,13 +212,13 @@ def _svm_split(spark: SparkSession, base_dir: str, max_iter: int) -> tuple[holdo
 def svm_holdout_report(spark: SparkSession, base_dir: str) -> DataFrame:
     u = _utterances(spark, base_dir)
     split, model = _svm_split(spark, base_dir, SVM_REPORT_ITERATIONS)
-    scored = model.predict(split.test, ["utterance_id", "label"], "message")
+    scored = model.predict(split.test, ["utterance_id"], "message", carry_cols=["label"])
     return holdout.report_row(u, scored)
 
 
 def svm_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     split, model = _svm_split(spark, base_dir, SVM_REPORT_ITERATIONS)
-    return metrics.confusion_long(model.predict(split.test, ["utterance_id", "label"], "message"))
+    return metrics.confusion_long(model.predict(split.test, ["utterance_id"], "message", carry_cols=["label"]))
 
 
 def ovr_svm_predict(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,7 +229,7 @@ def ovr_svm_predict(spark: SparkSession, base_dir: str) -> DataFrame:
 def ovr_svm_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per class: positives, negatives and the binary model's training accuracy."""
     split, model = _svm_split(spark, base_dir, SVM_REPORT_ITERATIONS)
-    m = model.margins(split.train, ["label"], "message")
+    m = model.margins(split.train, ["utterance_id"], "message", carry_cols=["label"])
     cols = []
     for i, lab in enumerate(model.labels):
         pos = F.col("label") == F.lit(lab)
