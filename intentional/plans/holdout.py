@@ -59,7 +59,7 @@ def stage_counts(utterances: DataFrame) -> DataFrame:
 class NaiveBayesHoldout:
     split: SplitCorpus
     model: NaiveBayesModel
-    scored: DataFrame  # utterance_id, label, workspace_id, prediction, probability
+    scored: DataFrame  # utterance_id, label, workspace_id, locale, prediction, probability
 
     @property
     def confusion(self) -> DataFrame:
@@ -73,7 +73,7 @@ class NaiveBayesHoldout:
 def nb_holdout(utterances: DataFrame, settings: FeatureSettings = FeatureSettings()) -> NaiveBayesHoldout:
     split = split_utterances(utterances)
     model = fit_naive_bayes(split.train, "message", "label", settings)
-    scored = model.predict(split.test, ["utterance_id"], "message", carry_cols=["label", "workspace_id"])
+    scored = model.predict(split.test, ["utterance_id"], "message", carry_cols=["label", "workspace_id", "locale"])
     return NaiveBayesHoldout(split, model, scored)
 
 

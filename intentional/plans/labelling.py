@@ -143,3 +143,34 @@ def upsert_request_labels(spark: SparkSession, table_path: str, model: NaiveBaye
         "request_id", "prediction", "intent", "probability", F.col("ingested_at").alias("first_ingested_at")
     )
     return merge_new_keys(spark, table_path, updates, ["request_id"])
+
+
+def channel_confidence(labelled: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Per channel: requests with text, mean and approximate median top probability,
+    and the share below ``threshold`` (input carries channel)."""
+    with_text = labelled.where(F.col("probability").isNotNull())
+    return with_text.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.avg("probability").alias("mean_probability"),
+        F.percentile_approx("probability", 0.5, 10000).alias("median_probability"),
+        F.avg((F.col("probability") < F.lit(threshold)).cast("double")).alias("share_low"),
+    )
+
+
+def reviewer_agreement(reviews: DataFrame) -> DataFrame:
+    """Per reviewer: earlier labelled reviews of requests whose latest review has a label,
+    and the share that agree with that latest label.
+
+    The latest review itself is not compared with itself.  Both sides of the
+    join are keyed by request_id and the latest side has one row per request.
+    """
+    latest = latest_reviews(reviews).where(F.col("label").isNotNull()).select(
+        "request_id", F.col("review_id").alias("_latest_id"), F.col("label").alias("_latest_label")
+    )
+    earlier = reviews.where(F.col("label").isNotNull()).join(latest, "request_id").where(
+        F.col("review_id") != F.col("_latest_id")
+    )
+    return earlier.groupBy("reviewer").agg(
+        F.count(F.lit(1)).alias("n_compared"),
+        F.count_if(F.col("label") == F.col("_latest_label")).alias("n_agree"),
+    ).select("reviewer", "n_compared", "n_agree", (F.col("n_agree") / F.col("n_compared")).alias("agreement"))

@@ -109,6 +109,13 @@ def per_workspace_holdout_metrics(spark: SparkSession, base_dir: str) -> DataFra
     )
 
 
+def per_locale_holdout_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test accuracy and weighted F1 per writer locale, with one global model."""
+    run = _nb_run(spark, base_dir)
+    cm = metrics.confusion_long(run.scored, group_cols=["locale"])
+    return metrics.weighted_from_confusion(cm, ["locale"]).select("locale", "n_test", "accuracy", "weighted_f1")
+
+
 # -- Naive Bayes model tables -------------------------------------------
 
 def _train_split_model(spark: SparkSession, base_dir: str) -> NaiveBayesModel:

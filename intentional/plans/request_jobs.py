@@ -139,3 +139,13 @@ def label_requests_svm(spark: SparkSession, base_dir: str, model_dir: str | None
     labelled = labelling.label_requests_svm(model, _t(spark, base_dir, "requests"), _t(spark, base_dir, "intents"))
     labelling.write_keyed(labelled, out, ["request_id"])
     return spark.read.parquet(out)
+
+
+def channel_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How certain the Naive Bayes labels are per request channel."""
+    return labelling.channel_confidence(_nb_labelled(spark, base_dir, ["channel"]))
+
+
+def reviewer_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each reviewer's labels agree with the final review of the same request."""
+    return labelling.reviewer_agreement(_t(spark, base_dir, "request_reviews"))

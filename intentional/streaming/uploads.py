@@ -19,7 +19,8 @@ def read_upload_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    # Arrival folders named key=value would add partition columns; keep the declared ones.
+    return reader.parquet(landing_dir).select(*UPLOAD_SCHEMA.names)
 
 
 def ingest_upload_stream(spark: SparkSession, landing_dir: str, accepted_dir: str, quarantine_dir: str,
