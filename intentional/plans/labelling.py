@@ -21,6 +21,26 @@ from intentional.sources import files
 from intentional.sources.requests import distinct_requests, latest_reviews
 
 
+def messages_table(spark: SparkSession, messages: list[str]) -> DataFrame:
+    """A request table from a list of messages: ``request_id`` is the position, ``value`` the text.
+
+    For labelling a handful of messages from code; tables of requests are read
+    from storage instead.
+    """
+    return spark.createDataFrame(list(enumerate(messages)), "request_id long, value string")
+
+
+def label_messages(spark: SparkSession, model: NaiveBayesModel | OneVsRestSvm, messages: list[str],
+                   intents: DataFrame) -> DataFrame:
+    """Label a list of messages with either model; rows keep the list order by ``request_id``."""
+    table = messages_table(spark, messages)
+    if isinstance(model, NaiveBayesModel):
+        out = label_requests_nb(model, table, intents)
+    else:
+        out = label_requests_svm(model, table, intents)
+    return out.orderBy("request_id")
+
+
 def train_naive_bayes(utterances: DataFrame, settings: FeatureSettings = FeatureSettings()) -> NaiveBayesModel:
     """Naive Bayes fitted on every prepared utterance."""
     return fit_naive_bayes(prepare_corpus(utterances), "message", "label", settings)

@@ -197,3 +197,17 @@ def test_svm_label_gap(spark):
     model = fit_one_vs_rest_svm(spark.createDataFrame(rows, "message string, label double"), max_iter=10)
     req = spark.createDataFrame([(1, "delete the event")], "id int, message string")
     assert model.predict(req, ["id"], "message").first()["prediction"] == 7.0
+
+
+def test_label_a_list_of_messages(spark):
+    from intentional.plans.labelling import label_messages
+
+    train = spark.createDataFrame(LABELLED, "message string, label double")
+    intents = spark.createDataFrame(
+        [(0, "show_schedule_next_previous", "d"), (1, "show_schedule_free_slot", "d"), (2, "Move_activities", "d"),
+         (3, "show_schedule", "d"), (4, "show_schedule_upcoming", "d"), (5, "Delete_activities", "d")],
+        "label int, name string, description string")
+    model = fit_naive_bayes(train)
+    rows = label_messages(spark, model, [m for m, _ in REQUESTS], intents).collect()
+    assert [r["prediction"] for r in rows] == [l for _, l in REQUESTS]
+    assert [r["intent"] for r in rows] == ["Move_activities", "Delete_activities", "show_schedule"]
