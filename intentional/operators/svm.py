@@ -46,6 +46,40 @@ from intentional.operators.linear import LinearScorer
 KIND = "one_vs_rest_svm"
 
 
+def linear_scorer(spark: SparkSession, models, labels: list[float], buckets: list[int],
+                  settings: FeatureSettings) -> LinearScorer:
+    """A scorer from fitted ``LinearSVCModel``s over the given (sliced) buckets.
+
+    The weight table (at most ``num_features`` rows of K doubles, model-sized)
+    is built once from the coefficients and checkpointed.
+    """
+    coef = np.vstack([m.coefficients.toArray() for m in models])
+    nz = np.nonzero(np.any(coef != 0.0, axis=0))[0]
+    pdf = pd.DataFrame({"bucket": np.asarray(buckets, dtype=np.int32)[nz]})
+    for i in range(coef.shape[0]):
+        pdf[f"c{i}"] = coef[i, nz]
+    prev = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled", "false")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    try:
+        schema = "bucket int, " + ", ".join(f"c{i} double" for i in range(coef.shape[0]))
+        local = spark.createDataFrame(pdf, schema)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", prev)
+    table = local.select(
+        "bucket", F.lit(1.0).alias("weight"),
+        F.array(*[F.col(f"c{i}") for i in range(coef.shape[0])]).alias("coef"),
+    ).checkpoint(eager=True)
+    intercepts = [float(m.intercept) for m in models]
+    return LinearScorer(list(labels), intercepts, [0.0] * len(intercepts), table, settings)
+
+
+def _first_stage(buckets: list[int], settings: FeatureSettings, slice_fraction: float):
+    """A slicer to the occupied buckets when they are few, else a pass-through."""
+    if len(buckets) <= slice_fraction * settings.num_features:
+        return VectorSlicer(inputCol="features", outputCol="_x", indices=buckets)
+    return SQLTransformer(statement="SELECT *, features AS _x FROM __THIS__")
+
+
 def _occupied_buckets(features: DataFrame) -> list[int]:
     idx = F.unwrap_udt(F.col("features")).getField("indices")
     rows = features.select(F.explode(idx).alias("b")).distinct().collect()
@@ -84,31 +118,9 @@ class OneVsRestSvm:
         return np.vstack([m.coefficients.toArray() for m in self.ovr.models])
 
     def scorer(self, spark: SparkSession) -> LinearScorer:
-        """The class models as one linear scorer: intercepts plus nonzero bucket weights.
-
-        The weight table (at most ``num_features`` rows of K doubles, model-sized)
-        is built once from the fitted coefficients and checkpointed.
-        """
+        """The class models as one linear scorer: intercepts plus nonzero bucket weights."""
         if self._scorer is None:
-            coef = self.coefficient_matrix()
-            nz = np.nonzero(np.any(coef != 0.0, axis=0))[0]
-            buckets = np.asarray(self._buckets(), dtype=np.int32)[nz]
-            pdf = pd.DataFrame({"bucket": buckets})
-            for i in range(coef.shape[0]):
-                pdf[f"c{i}"] = coef[i, nz]
-            prev = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled", "false")
-            spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
-            try:
-                schema = "bucket int, " + ", ".join(f"c{i} double" for i in range(coef.shape[0]))
-                local = spark.createDataFrame(pdf, schema)
-            finally:
-                spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", prev)
-            table = local.select(
-                "bucket", F.lit(1.0).alias("weight"),
-                F.array(*[F.col(f"c{i}") for i in range(coef.shape[0])]).alias("coef"),
-            ).checkpoint(eager=True)
-            intercepts = [float(m.intercept) for m in self.ovr.models]
-            self._scorer = LinearScorer(self.labels, intercepts, [0.0] * len(intercepts), table, self.settings)
+            self._scorer = linear_scorer(spark, self.ovr.models, self.labels, self._buckets(), self.settings)
         return self._scorer
 
     def margins(self, df: DataFrame, key_cols: list[str], text_col: str,
@@ -179,10 +191,7 @@ def fit_one_vs_rest_svm(train: DataFrame, text_col: str = "message", label_col:
         buckets = _occupied_buckets(feats) or [0]
         index = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("label")) - 1
         data = feats.select(index.cast("double").alias("_y"), "features")
-        if len(buckets) <= slice_fraction * settings.num_features:
-            first = VectorSlicer(inputCol="features", outputCol="_x", indices=buckets)
-        else:
-            first = SQLTransformer(statement="SELECT *, features AS _x FROM __THIS__")
+        first = _first_stage(buckets, settings, slice_fraction)
         svm = LinearSVC(featuresCol="_x", labelCol="_y", maxIter=max_iter, regParam=reg_param)
         ovr = OneVsRest(classifier=svm, featuresCol="_x", labelCol="_y", parallelism=parallelism)
         model = ovr.fit(first.transform(data))
@@ -191,17 +200,45 @@ def fit_one_vs_rest_svm(train: DataFrame, text_col: str = "message", label_col:
     return OneVsRestSvm(labels, PipelineModel(stages=[first, model]), settings, max_iter, reg_param)
 
 
+@dataclass
+class BinarySvm:
+    """One binary linear SVM on 0/1 labels: predicts 1 when the margin is above 0."""
+
+    pipeline: PipelineModel  # first stage, LinearSVCModel
+    settings: FeatureSettings
+    _scorer: LinearScorer | None = None
+
+    def _buckets(self) -> list[int]:
+        first = self.pipeline.stages[0]
+        if isinstance(first, VectorSlicer):
+            return [int(b) for b in first.getIndices()]
+        return list(range(self.settings.num_features))
+
+    def predict(self, df: DataFrame, key_cols: list[str], text_col: str,
+                carry_cols: list[str] | tuple = ()) -> DataFrame:
+        if self._scorer is None:
+            self._scorer = linear_scorer(df.sparkSession, [self.pipeline.stages[-1]], [1.0], self._buckets(),
+                                         self.settings)
+        s = self._scorer.scores(df, key_cols, text_col, carry_cols)
+        keep = [c for c in s.columns if c not in ("scores", "_has_text")]
+        margin = F.col("scores")[0]
+        return s.select(
+            *keep,
+            F.when(F.col("_has_text"), F.when(margin > 0, F.lit(1.0)).otherwise(F.lit(0.0))).alias("prediction"),
+            F.when(F.col("_has_text"), margin).alias("margin"),
+        )
+
+
 def binary_svm(train: DataFrame, text_col: str = "message", label_col: str = "label",
                max_iter: int = 30, reg_param: float = 0.1,
-               settings: FeatureSettings = FeatureSettings()):
-    """A single binary LinearSVC on 0/1 labels (prediction 1 when the margin is above 0)."""
+               settings: FeatureSettings = FeatureSettings(), slice_fraction: float = 0.25) -> BinarySvm:
+    """Fit one binary LinearSVC on 0/1 labels."""
     feats = add_features(train.select(F.col(label_col).alias("label"), F.col(text_col).alias("_t")), "_t", settings)
     feats = feats.select("label", "features").persist()
     try:
-        buckets = _occupied_buckets(feats) or [0]
-        slicer = VectorSlicer(inputCol="features", outputCol="_x", indices=buckets)
+        first = _first_stage(_occupied_buckets(feats) or [0], settings, slice_fraction)
         svm = LinearSVC(featuresCol="_x", labelCol="label", maxIter=max_iter, regParam=reg_param)
-        model = svm.fit(slicer.transform(feats))
+        model = svm.fit(first.transform(feats))
     finally:
         feats.unpersist()
-    return PipelineModel(stages=[slicer, model])
+    return BinarySvm(PipelineModel(stages=[first, model]), settings)

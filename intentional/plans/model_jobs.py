@@ -198,14 +198,12 @@ def svm_language_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def binary_svm_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A binary SVM (two-class one-vs-rest gives the same decision) on the quality flag."""
-    corpus = holdout.quality_corpus(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+    """A binary linear SVM predicts the document quality flag; holdout metrics."""
     from intentional.operators.svm import binary_svm
-    from intentional.functions.text import add_features
 
+    corpus = holdout.quality_corpus(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
     model = binary_svm(corpus.where(~F.col("is_test")), max_iter=SVM_REPORT_ITERATIONS)
-    test = add_features(corpus.where(F.col("is_test")).select("doc_id", "label", "message"), "message")
-    scored = model.transform(test).select("label", "prediction")
+    scored = model.predict(corpus.where(F.col("is_test")), ["doc_id"], "message", carry_cols=["label"])
     return metrics.weighted_from_confusion(metrics.confusion_long(scored))
 
 
