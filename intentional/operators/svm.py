@@ -180,8 +180,12 @@ class OneVsRestSvm:
 def fit_one_vs_rest_svm(train: DataFrame, text_col: str = "message", label_col: str = "label",
                         max_iter: int = 30, reg_param: float = 0.1,
                         settings: FeatureSettings = FeatureSettings(),
-                        parallelism: int = 4, slice_fraction: float = 0.25) -> OneVsRestSvm:
-    """Fit one binary linear SVM per distinct training label."""
+                        parallelism: int | None = None, slice_fraction: float = 0.25) -> OneVsRestSvm:
+    """Fit one binary linear SVM per distinct training label.
+
+    The K binary fits run concurrently (``parallelism``, by default K capped at
+    the cluster's task slots); each fit's gradient passes are Spark jobs.
+    """
     feats = add_features(train.select(F.col(label_col).alias("label"), F.col(text_col).alias("_t")), "_t", settings)
     feats = feats.select("label", "features").persist()
     try:
@@ -193,6 +197,8 @@ def fit_one_vs_rest_svm(train: DataFrame, text_col: str = "message", label_col:
         data = feats.select(index.cast("double").alias("_y"), "features")
         first = _first_stage(buckets, settings, slice_fraction)
         svm = LinearSVC(featuresCol="_x", labelCol="_y", maxIter=max_iter, regParam=reg_param)
+        if parallelism is None:
+            parallelism = max(1, min(len(labels), train.sparkSession.sparkContext.defaultParallelism))
         ovr = OneVsRest(classifier=svm, featuresCol="_x", labelCol="_y", parallelism=parallelism)
         model = ovr.fit(first.transform(data))
     finally:
