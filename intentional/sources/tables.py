@@ -35,6 +35,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Tru
     if not spread:
         return df
     target = spark.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < target and _size_bytes(spark, path) >= SPREAD_MIN_BYTES:
+    if df.rdd.getNumPartitions() < target and _size_bytes(spark, path) >= SPREAD_MIN_BYTES:
         df = df.repartition(target)
     return df
