@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from intentional.functions.text import FeatureSettings
 from intentional.operators import metrics
-from intentional.operators.naive_bayes import NaiveBayesModel
-from intentional.operators.svm import OneVsRestSvm, fit_one_vs_rest_svm
+from intentional.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
+from intentional.operators.svm import OneVsRestSvm, binary_svm, fit_one_vs_rest_svm
 from intentional.plans import holdout
 from intentional.plans.labelling import train_naive_bayes
 from intentional.session import new_output_dir
@@ -119,8 +119,6 @@ def per_locale_holdout_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- Naive Bayes model tables -------------------------------------------
 
 def _train_split_model(spark: SparkSession, base_dir: str) -> NaiveBayesModel:
-    from intentional.operators.naive_bayes import fit_naive_bayes
-
     split = holdout.split_utterances(_utterances(spark, base_dir))
     return fit_naive_bayes(split.train, "message", "label")
 
@@ -160,8 +158,6 @@ def nb_train_save(spark: SparkSession, base_dir: str, model_dir: str | None = No
 
 def model_roundtrip_nb(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     split = holdout.split_utterances(_utterances(spark, base_dir))
-    from intentional.operators.naive_bayes import fit_naive_bayes
-
     fresh = fit_naive_bayes(split.train, "message", "label")
     path = model_dir or new_output_dir(spark, "nb_roundtrip")
     fresh.save(spark, path)
@@ -199,8 +195,6 @@ def svm_language_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def binary_svm_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """A binary linear SVM predicts the document quality flag; holdout metrics."""
-    from intentional.operators.svm import binary_svm
-
     corpus = holdout.quality_corpus(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
     model = binary_svm(corpus.where(~F.col("is_test")), max_iter=SVM_REPORT_ITERATIONS)
     scored = model.predict(corpus.where(F.col("is_test")), ["doc_id"], "message", carry_cols=["label"])
