@@ -21,6 +21,7 @@ from intentional.functions.text import (
     add_tokens,
     sparse_terms,
 )
+from intentional.operators.linear import bounded_broadcast
 
 
 def tokens_long(df: DataFrame, key_col: str, text_col: str = "message",
@@ -90,8 +91,12 @@ def idf_weights(train: DataFrame, text_col: str = "message",
     One aggregation: a pseudo-bucket -1 in every row counts N alongside the
     per-bucket document frequencies.
     """
-    f = add_features(train.select(text_col), text_col, settings)
-    idx = F.unwrap_udt(F.col("features")).getField("indices")
+    return idf_from_vectors(add_features(train.select(text_col), text_col, settings))
+
+
+def idf_from_vectors(f: DataFrame, vector_col: str = "features") -> tuple[DataFrame, int]:
+    """:func:`idf_weights` over a DataFrame that already has the sparse count vectors."""
+    idx = F.unwrap_udt(F.col(vector_col)).getField("indices")
     agg = (
         f.select(F.explode(F.concat(F.array(F.lit(-1)), idx)).alias("bucket"))
         .groupBy("bucket")
@@ -113,10 +118,10 @@ def tfidf_long(rows: DataFrame, key_col: str, idf: DataFrame, n_train: int,
     """(key, bucket, weight = count * idf); unseen buckets weigh ln(N+1).
 
     The idf table has at most ``num_features`` rows, a bound known before the
-    job runs, so it is broadcast.
+    job runs, so it is broadcast while that bound is small.
     """
     counts = counts_long(rows, [key_col], text_col, settings)
-    j = counts.join(F.broadcast(idf.select("bucket", "idf")), "bucket", "left")
+    j = counts.join(bounded_broadcast(idf.select("bucket", "idf"), settings.num_features, 24), "bucket", "left")
     return j.select(
         key_col, "bucket",
         (F.col("count") * F.coalesce(F.col("idf"), F.lit(math.log(n_train + 1.0)))).alias("weight"),

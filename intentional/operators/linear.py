@@ -34,6 +34,15 @@ from intentional.functions.text import FeatureSettings, add_features, sparse_ter
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 
 
+def bounded_broadcast(df: DataFrame, max_rows: int, row_bytes: int) -> DataFrame:
+    """Mark ``df`` for broadcast when its proven bound (rows x bytes) fits the limit.
+
+    Per-bucket tables have at most ``num_features`` rows whatever the data size;
+    above the limit the join falls back to a shuffle (with adaptive skew splits).
+    """
+    return F.broadcast(df) if max_rows * row_bytes <= BROADCAST_LIMIT_BYTES else df
+
+
 @dataclass
 class LinearScorer:
     labels: list[float]
@@ -48,8 +57,7 @@ class LinearScorer:
         return len(self.labels)
 
     def _joinable_table(self) -> DataFrame:
-        est = self.settings.num_features * (8 * self.num_classes + 32)
-        return F.broadcast(self.table) if est <= BROADCAST_LIMIT_BYTES else self.table
+        return bounded_broadcast(self.table, self.settings.num_features, 8 * self.num_classes + 32)
 
     def scores(self, df: DataFrame, key_cols: list[str], text_col: str,
                carry_cols: list[str] | tuple = ()) -> DataFrame:

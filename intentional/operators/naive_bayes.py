@@ -35,7 +35,8 @@ from pyspark.sql import functions as F
 
 from intentional.functions.text import FeatureSettings, add_features, sparse_terms
 from intentional.operators import model_store
-from intentional.operators.linear import LinearScorer
+from intentional.operators.features import idf_from_vectors
+from intentional.operators.linear import LinearScorer, bounded_broadcast
 
 KIND = "naive_bayes"
 
@@ -48,28 +49,6 @@ def _label_lookup(labels: list[float], values: list[float], label: Column) -> Co
     return F.create_map(*pairs)[label]
 
 
-def _idf_table(features: DataFrame) -> tuple[DataFrame, int]:
-    """Document frequency per bucket and the row count, in one aggregation.
-
-    A pseudo-bucket -1 present in every row counts the rows in the same pass.
-    """
-    v = F.unwrap_udt(F.col("features")).getField("indices")
-    df = (
-        features.select(F.explode(F.concat(F.array(F.lit(-1)), v)).alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("df"))
-    )
-    df = df.checkpoint(eager=True)
-    n_row = df.where(F.col("bucket") == -1).select("df").collect()
-    n = int(n_row[0]["df"]) if n_row else 0
-    idf = df.where(F.col("bucket") >= 0).select(
-        F.col("bucket").cast("int").alias("bucket"),
-        F.col("df"),
-        F.log((F.lit(n) + 1.0) / (F.col("df") + 1.0)).alias("idf"),
-    )
-    return idf, n
-
-
 @dataclass
 class NaiveBayesModel:
     """A fitted model: per-class figures on the driver, bucket tables in Spark."""
@@ -212,7 +191,7 @@ def fit_naive_bayes(df: DataFrame, text_col: str = "message", label_col: str = "
     feats = add_features(df.select(F.col(label_col).alias("label"), F.col(text_col).alias("_msg")), "_msg", settings)
     idf, n_idf = (None, 0)
     if settings.idf:
-        idf, n_idf = _idf_table(feats)
+        idf, n_idf = idf_from_vectors(feats)
     terms = feats.select(
         "label",
         F.explode(
@@ -223,7 +202,7 @@ def fit_naive_bayes(df: DataFrame, text_col: str = "message", label_col: str = "
         ).alias("_t"),
     ).select("label", F.col("_t.bucket").alias("bucket"), F.col("_t.x").alias("x"))
     if idf is not None:
-        weights = F.broadcast(idf.select("bucket", "idf"))
+        weights = bounded_broadcast(idf.select("bucket", "idf"), settings.num_features, 24)
         terms = terms.join(weights, "bucket", "left").select(
             "label", "bucket", (F.col("x") * F.coalesce(F.col("idf"), F.lit(1.0))).alias("x")
         )
