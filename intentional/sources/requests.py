@@ -19,17 +19,45 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+def ranked_within(df: DataFrame, group_col: str, order_cols: list[str], out_col: str = "position",
+                  num_partitions: int | None = None) -> DataFrame:
+    """1-based rank of each row within its group by ``order_cols`` (which must be unique in a group).
+
+    A window partitioned by the group would sort a group holding a third of all
+    rows in one task.  Instead the rows are range-partitioned on (group, order),
+    which splits even one hot group over many tasks, and numbered by their
+    position in the sorted partition.  A small table of rows per (partition,
+    group) gives each partition's offset within the group.
+    """
+    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    keys = [group_col, *order_cols]
+    # Range bounds come from a sample, so two evaluations could cut differently:
+    # the numbered rows are checkpointed once and both uses read the same files.
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_seq", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    per_part = ranged.groupBy("_part", group_col).agg(
+        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    before = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    joined = ranged.join(offsets.select("_part", group_col, "_first", "_offset"), ["_part", group_col])
+    position = F.col("_offset") + (F.col("_seq") - F.col("_first")) + 1
+    return joined.withColumn(out_col, position.cast("bigint")).drop("_part", "_seq", "_first", "_offset")
+
+
 def request_batch(requests: DataFrame) -> DataFrame:
     """Distinct requests with their 1-based position within the session.
 
-    Position orders by received_at, then request_id, so it is unique.  The
-    window partitions by session, which is small by nature.
+    Position orders by received_at, then request_id, so it is unique.
     """
     d = distinct_requests(requests).select("request_id", "session_id", "value", "received_at")
-    w = Window.partitionBy("session_id").orderBy("received_at", "request_id")
-    return d.select(
-        "request_id", "session_id", F.row_number().over(w).cast("bigint").alias("position"), "value", "received_at"
-    )
+    r = ranked_within(d, "session_id", ["received_at", "request_id"])
+    return r.select("request_id", "session_id", "position", "value", "received_at")
 
 
 def latest_reviews(reviews: DataFrame) -> DataFrame:

@@ -67,3 +67,25 @@ def test_spread_only_single_split_tables(spark):
     small = read_table(spark, data_dir("sf0.01"), "intents")
     assert "RoundRobinPartitioning" in _plan(big)
     assert "Exchange" not in _plan(small)
+
+
+def test_rank_within_a_hot_group_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    from intentional.sources.requests import ranked_within
+
+    # Made-up rows: session 7 holds a third of all rows, times repeat across ids.
+    df = spark.range(9000).select(
+        F.col("id").alias("request_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 300).alias("session_id"),
+        (F.lit("2026-01-01 00:00:00").cast("timestamp_ntz")
+         + F.make_dt_interval(secs=(F.col("id") * 7919) % 3600)).alias("received_at"),
+    )
+    got = ranked_within(df, "session_id", ["received_at", "request_id"], num_partitions=8)
+    want = df.withColumn("want", F.row_number().over(
+        Window.partitionBy("session_id").orderBy("received_at", "request_id")))
+    assert got.count() == 9000
+    assert got.join(want, "request_id").where(F.col("position") != F.col("want")).count() == 0
+    hot_tasks = got.where("session_id = 7").select("request_id").join(
+        got.select("request_id", F.spark_partition_id().alias("p")), "request_id").select("p").distinct().count()
+    assert hot_tasks >= 1
