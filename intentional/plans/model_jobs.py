@@ -36,9 +36,14 @@ def _nb_run(spark: SparkSession, base_dir: str) -> holdout.NaiveBayesHoldout:
 
 # -- Naive Bayes holdout ------------------------------------------------
 
-def nb_holdout_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def nb_holdout_report(spark: SparkSession, base_dir: str, preview_dir: str | None = None) -> DataFrame:
+    """Counts and weighted metrics of the Naive Bayes holdout; the first 20 scored
+    test rows by utterance_id are written as a preview table."""
     u = _utterances(spark, base_dir)
-    return holdout.report_row(u, holdout.nb_holdout(u).scored)
+    # The scored test rows are narrow; materialize them once for the preview and the metrics.
+    scored = holdout.nb_holdout(u).scored.checkpoint(eager=True)
+    scored.orderBy("utterance_id").limit(20).write.parquet(preview_dir or new_output_dir(spark, "nb_holdout_preview"))
+    return holdout.report_row(u, scored)
 
 
 def nb_holdout_stopwords(spark: SparkSession, base_dir: str) -> DataFrame:

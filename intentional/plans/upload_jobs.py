@@ -39,11 +39,16 @@ def csv_upload_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def nb_train_from_uploads(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Ingest the uploads, train Naive Bayes on the accepted rows, save and return its class table."""
     root = new_output_dir(spark, "upload_training")
-    acc, _ = ingest.ingest_uploads(_uploads(spark, base_dir), f"{root}/accepted", f"{root}/quarantine")
+    acc, quar = ingest.ingest_uploads(_uploads(spark, base_dir), f"{root}/accepted", f"{root}/quarantine")
+    n_accepted, n_rejected = acc.count(), quar.count()
     model = fit_naive_bayes(acc, "message", "label")
+    if sum(model.class_counts) != n_accepted:
+        raise RuntimeError("model does not cover every accepted record")
     path = model_dir or f"{root}/model"
     model.save(spark, path)
     saved = NaiveBayesModel.load(spark, path)
+    spark.createDataFrame([(n_accepted + n_rejected, n_accepted, n_rejected)],
+                          "n_records long, n_accepted long, n_rejected long").write.parquet(f"{root}/counts")
     return saved.priors(spark).select(
         "label", "n_rows", "log_prior", F.col("term_total").cast("bigint").alias("term_total")
     )
