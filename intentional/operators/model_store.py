@@ -35,7 +35,7 @@ def begin_save(spark: SparkSession, path: str, kind: str) -> str:
             raise NotAModelFolder(f"{path} holds a {found.get('kind')} model, not {kind}")
     else:
         files.write_text(spark, f"{path}/{MARKER}", json.dumps({"kind": kind}))
-    versions = [n for n in files.list_names(spark, path) if n.startswith("v-")]
+    versions = [n for n in files.list_names(spark, path) if n.startswith("v-") and n[2:].isdigit()]
     nxt = 1 + max((int(v[2:]) for v in versions), default=0)
     return f"{path}/v-{nxt:05d}"
 
@@ -53,7 +53,7 @@ def latest_version(spark: SparkSession, path: str, kind: str) -> tuple[str, dict
     found = json.loads(files.read_text(spark, f"{path}/{MARKER}"))
     if found.get("kind") != kind:
         raise NotAModelFolder(f"{path} holds a {found.get('kind')} model, not {kind}")
-    for v in sorted((n for n in names if n.startswith("v-")), reverse=True):
+    for v in sorted((n for n in names if n.startswith("v-") and n[2:].isdigit()), reverse=True):
         if "metadata.json" in files.list_names(spark, f"{path}/{v}"):
             return f"{path}/{v}", json.loads(files.read_text(spark, f"{path}/{v}/metadata.json"))
     raise NotAModelFolder(f"{path} has no committed version")

@@ -14,6 +14,7 @@ from intentional.functions.labels import parse_label
 from intentional.operators import features
 from intentional.operators.svm import OneVsRestSvm
 from intentional.plans import labelling
+from intentional.plans.holdout import stage_counts
 from intentional.plans.model_jobs import SVM_SERVE_ITERATIONS
 from intentional.session import new_output_dir
 from intentional.sources import files
@@ -119,8 +120,11 @@ def upsert_request_labels(spark: SparkSession, base_dir: str, table_dir: str | N
 def svm_train_save_score(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train the SVM on all prepared utterances, save, reload, label every request."""
     path = model_dir or new_output_dir(spark, "svm_model")
-    model = labelling.train_svm(_t(spark, base_dir, "utterances"), SVM_SERVE_ITERATIONS)
-    model.save(spark, path)
+    utterances = _t(spark, base_dir, "utterances")
+    counts = stage_counts(utterances)
+    model = labelling.train_svm(utterances, SVM_SERVE_ITERATIONS)
+    vdir = model.save(spark, path)
+    counts.select("n_raw", "n_clean").write.parquet(f"{vdir}/row_counts")
     loaded = OneVsRestSvm.load(spark, path)
     out = new_output_dir(spark, "request_labels_svm")
     labelled = labelling.label_requests_svm(loaded, _t(spark, base_dir, "requests"), _t(spark, base_dir, "intents"))
