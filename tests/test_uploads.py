@@ -123,3 +123,19 @@ def test_plain_csv_files(spark, scratch_dir):
     rows = ingest.read_labelled_csv(spark, path).collect()
     assert [(r["message"], r["label"]) for r in rows] == [
         ("a, b", 0), ("two\nlines", 1), (None, 2), (None, 3), ('say "hi" now', 5), ("short", None)]
+
+
+def test_rejection_reasons(spark):
+    # Made-up upload: every kind of rejected record next to accepted ones.
+    body = 'message,label\nok,1\n,x\n,2\nbad,1.5\nneg,-1\nnan,NaN\npadded, 3 \nnolabel\nsci,2e0\n'
+    df = spark.createDataFrame([(1, 5, "u.csv", None, body)],
+                               "upload_id long, workspace_id long, file_name string, "
+                               "uploaded_at timestamp_ntz, body string")
+    v = ingest.validated_records(df)
+    got = {r["record_no"]: (r["reason"], r["label_value"]) for r in v.collect()}
+    assert got[1] == (None, 1.0)
+    assert got[2][0] == "null_message" and got[3][0] == "null_message"
+    assert [got[i][0] for i in (4, 5, 6, 8)] == ["bad_label"] * 4
+    assert got[7] == (None, 3.0) and got[9] == (None, 2.0)
+    acc = ingest.accepted(v).select("record_no", "label").collect()
+    assert sorted(tuple(r) for r in acc) == [(1, 1.0), (7, 3.0), (9, 2.0)]
