@@ -89,3 +89,18 @@ def test_rank_within_a_hot_group_matches_a_window(spark):
     hot_tasks = got.where("session_id = 7").select("request_id").join(
         got.select("request_id", F.spark_partition_id().alias("p")), "request_id").select("p").distinct().count()
     assert hot_tasks >= 1
+
+
+def test_seeded_split_rows_are_test_in_about_a_fifth_of_seeds(spark):
+    u = prepare.prepare_corpus(spark.read.parquet(f"{data_dir('sf0.001')}/utterances.parquet"))
+    seeds = 40
+    keyed = u.select("utterance_id")
+    for s in range(seeds):
+        keyed = keyed.join(prepare.seeded_random_split(u, s).select(
+            "utterance_id", F.col("is_test").cast("int").alias(f"t{s}")), "utterance_id")
+    share = keyed.select(sum(F.col(f"t{s}") for s in range(seeds)).alias("k")).groupBy().avg("k").first()[0] / seeds
+    assert abs(share - 0.2) < 0.02
+    per_row = [r["k"] for r in keyed.select(sum(F.col(f"t{s}") for s in range(seeds)).alias("k")).collect()]
+    mean = sum(per_row) / len(per_row)
+    var = sum((k - mean) ** 2 for k in per_row) / len(per_row)
+    assert abs(var - seeds * 0.2 * 0.8) < 0.25 * seeds * 0.2 * 0.8
