@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from intentional.functions.intents import decode, names_for
 from intentional.functions.labels import trim_ascii_whitespace
@@ -194,3 +195,36 @@ def reviewer_agreement(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_compared"),
         F.count_if(F.col("label") == F.col("_latest_label")).alias("n_agree"),
     ).select("reviewer", "n_compared", "n_agree", (F.col("n_agree") / F.col("n_compared")).alias("agreement"))
+
+
+def intent_share_drift(labelled: DataFrame, corpus: DataFrame, label_col: str = "label") -> DataFrame:
+    """Weekly share of each predicted intent next to its share of the training corpus.
+
+    ``labelled`` holds one row per distinct request with ``received_at``,
+    ``prediction`` and ``intent``; requests without text (null prediction) are
+    left out of both the counts and the weekly totals.  ``corpus`` is the
+    prepared corpus the model was fitted on.  A week starts on Monday; requests
+    with no send time form the week null.  An intent nobody was given in a week
+    has no row for that week.
+
+    Both sides are aggregated before they meet: the weekly counts are
+    (weeks x classes) rows and the corpus shares one row per class, so the
+    final join and the per-week total move only those small tables.
+    """
+    with_text = labelled.where(F.col("prediction").isNotNull())
+    weekly = with_text.groupBy(
+        F.to_date(F.date_trunc("week", F.col("received_at"))).alias("week"), "prediction", "intent"
+    ).agg(F.count(F.lit(1)).alias("n_requests"))
+    weekly = weekly.withColumn(
+        "week_share", F.col("n_requests") / F.sum("n_requests").over(Window.partitionBy("week"))
+    )
+    per_class = corpus.groupBy(F.col(label_col).cast("double").alias("prediction")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    shares = per_class.select("prediction", (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("corpus_share"))
+    j = weekly.join(shares, "prediction", "left")
+    return j.select(
+        "week", F.col("prediction").alias("label"), "intent", "n_requests", "week_share",
+        F.coalesce(F.col("corpus_share"), F.lit(0.0)).alias("corpus_share"),
+        (F.col("week_share") - F.coalesce(F.col("corpus_share"), F.lit(0.0))).alias("share_gap"),
+    )

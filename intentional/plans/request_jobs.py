@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from intentional.functions.intents import decode_labels
 from intentional.functions.labels import parse_label
 from intentional.operators import features
+from intentional.operators.prepare import prepare_corpus
 from intentional.operators.svm import OneVsRestSvm
 from intentional.plans import labelling
 from intentional.plans.holdout import stage_counts
@@ -152,3 +153,13 @@ def channel_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
 def reviewer_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each reviewer's labels agree with the final review of the same request."""
     return labelling.reviewer_agreement(_t(spark, base_dir, "request_reviews"))
+
+
+def intent_share_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly share of each Naive Bayes intent among distinct requests against its corpus share."""
+    utterances = _t(spark, base_dir, "utterances")
+    model = labelling.train_naive_bayes(utterances)
+    labelled = labelling.label_requests_nb(
+        model, _t(spark, base_dir, "requests"), _t(spark, base_dir, "intents"), ["received_at"]
+    )
+    return labelling.intent_share_drift(labelled, prepare_corpus(utterances))

@@ -76,3 +76,44 @@ def test_live_metrics_count_reviewed_requests(spark, base):
     cm = request_jobs.live_confusion_matrix(spark, base)
     assert m["n_reviewed"] == cm.agg(F.sum("n")).first()[0]
     assert m["weighted_recall"] == pytest.approx(m["accuracy"])
+
+
+def test_intent_share_drift_matches_brute_force(spark):
+    from collections import Counter
+    from datetime import date, datetime, timedelta
+
+    # Made-up labelled requests: a Sunday and the Monday after it fall in different
+    # weeks, one request has no send time, one has no text, one class is absent
+    # from the corpus.
+    labelled_rows = [
+        (1, datetime(2026, 3, 1, 23, 59), 0.0, "a"),
+        (2, datetime(2026, 3, 2, 0, 0), 0.0, "a"),
+        (3, datetime(2026, 3, 3, 8, 0), 1.0, "b"),
+        (4, datetime(2026, 3, 4, 8, 0), 1.0, "b"),
+        (5, datetime(2026, 3, 4, 9, 0), 7.0, None),
+        (6, None, 1.0, "b"),
+        (7, datetime(2026, 3, 5, 9, 0), None, None),
+    ]
+    labelled = spark.createDataFrame(
+        labelled_rows, "request_id long, received_at timestamp_ntz, prediction double, intent string"
+    )
+    corpus_labels = [0.0, 0.0, 0.0, 1.0, 2.0, 2.0]
+    corpus = spark.createDataFrame([(f"m{i}", x) for i, x in enumerate(corpus_labels)], "message string, label double")
+    got = {(r["week"], r["label"]): r for r in labelling.intent_share_drift(labelled, corpus).collect()}
+
+    def week_of(ts):
+        return None if ts is None else (ts.date() - timedelta(days=ts.weekday()))
+
+    counts = Counter((week_of(ts), p) for _, ts, p, _ in labelled_rows if p is not None)
+    totals = Counter()
+    for (w, _), n in counts.items():
+        totals[w] += n
+    corpus_share = {k: v / len(corpus_labels) for k, v in Counter(corpus_labels).items()}
+    assert set(got) == set(counts)
+    assert (date(2026, 2, 23), 0.0) in got and (date(2026, 3, 2), 0.0) in got
+    for key, n in counts.items():
+        r = got[key]
+        assert r["n_requests"] == n
+        assert r["week_share"] == pytest.approx(n / totals[key[0]])
+        assert r["corpus_share"] == pytest.approx(corpus_share.get(key[1], 0.0))
+        assert r["share_gap"] == pytest.approx(n / totals[key[0]] - corpus_share.get(key[1], 0.0))
