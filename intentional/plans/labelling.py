@@ -228,3 +228,17 @@ def intent_share_drift(labelled: DataFrame, corpus: DataFrame, label_col: str =
         F.coalesce(F.col("corpus_share"), F.lit(0.0)).alias("corpus_share"),
         (F.col("week_share") - F.coalesce(F.col("corpus_share"), F.lit(0.0))).alias("share_gap"),
     )
+
+
+def model_agreement(first: DataFrame, second: DataFrame, group_col: str = "channel") -> DataFrame:
+    """Per ``group_col``: distinct requests both models labelled, how many labels agree, and the share.
+
+    ``first`` carries ``group_col``; both inputs hold one row per request_id
+    with ``prediction`` (null for a request without text, which is left out).
+    The join is key to key on request_id, one row per side.
+    """
+    a = first.where(F.col("prediction").isNotNull()).select("request_id", group_col, F.col("prediction").alias("_a"))
+    b = second.where(F.col("prediction").isNotNull()).select("request_id", F.col("prediction").alias("_b"))
+    return a.join(b, "request_id").groupBy(group_col).agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("_a") == F.col("_b")).alias("n_agree")
+    ).select(group_col, "n_requests", "n_agree", (F.col("n_agree") / F.col("n_requests")).alias("agreement"))

@@ -163,3 +163,13 @@ def intent_share_drift(spark: SparkSession, base_dir: str) -> DataFrame:
         model, _t(spark, base_dir, "requests"), _t(spark, base_dir, "intents"), ["received_at"]
     )
     return labelling.intent_share_drift(labelled, prepare_corpus(utterances))
+
+
+def svm_vs_nb_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often Naive Bayes and the SVM give a request the same label, per request channel."""
+    utterances = _t(spark, base_dir, "utterances")
+    requests = _t(spark, base_dir, "requests")
+    intents = _t(spark, base_dir, "intents")
+    nb = labelling.label_requests_nb(labelling.train_naive_bayes(utterances), requests, intents, ["channel"])
+    svm = labelling.label_requests_svm(labelling.train_svm(utterances, SVM_SERVE_ITERATIONS), requests, intents)
+    return labelling.model_agreement(nb, svm, "channel")

@@ -117,3 +117,24 @@ def test_intent_share_drift_matches_brute_force(spark):
         assert r["week_share"] == pytest.approx(n / totals[key[0]])
         assert r["corpus_share"] == pytest.approx(corpus_share.get(key[1], 0.0))
         assert r["share_gap"] == pytest.approx(n / totals[key[0]] - corpus_share.get(key[1], 0.0))
+
+
+def test_model_agreement_matches_brute_force(spark):
+    # Made-up labels of two models: a request without text, a request only one
+    # model saw, and a request with no channel.
+    first_rows = [(1, "web", 0.0), (2, "web", 1.0), (3, "chat", 2.0), (4, None, 2.0), (5, "web", None), (6, "chat", 3.0)]
+    second_rows = [(1, 0.0), (2, 2.0), (3, 2.0), (4, 2.0), (5, None)]
+    first = spark.createDataFrame(first_rows, "request_id long, channel string, prediction double")
+    second = spark.createDataFrame(second_rows, "request_id long, prediction double")
+    got = {r["channel"]: (r["n_requests"], r["n_agree"], r["agreement"])
+           for r in labelling.model_agreement(first, second).collect()}
+    other = {k: p for k, p in second_rows if p is not None}
+    want = {}
+    for k, ch, p in first_rows:
+        if p is None or k not in other:
+            continue
+        n, a = want.get(ch, (0, 0))
+        want[ch] = (n + 1, a + int(p == other[k]))
+    assert {ch: (n, a) for ch, (n, a, _) in got.items()} == want
+    for ch, (n, a, share) in got.items():
+        assert share == pytest.approx(a / n)
