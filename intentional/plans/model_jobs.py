@@ -121,6 +121,38 @@ def per_locale_holdout_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.weighted_from_confusion(cm, ["locale"]).select("locale", "n_test", "accuracy", "weighted_f1")
 
 
+# Lower bounds (in words) of the message length bands of the per-length report.
+LENGTH_BAND_STARTS = [1, 4, 7, 11, 21]
+
+
+def word_count(message: F.Column) -> F.Column:
+    """Number of whitespace-separated words in a message (0 for blank text)."""
+    return F.size(F.filter(F.split(message, r"\s+"), lambda w: w != F.lit("")))
+
+
+def length_band(words: F.Column, starts: list[int] = LENGTH_BAND_STARTS) -> F.Column:
+    """Lower bound of the band a word count falls in; 0 below the first band."""
+    band = F.lit(0)
+    for start in starts:
+        band = F.when(words >= F.lit(start), F.lit(start)).otherwise(band)
+    return band
+
+
+def per_length_holdout_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test accuracy and weighted F1 per message length band, with one global model.
+
+    Bands start at ``LENGTH_BAND_STARTS`` words and run to the next start
+    (the last is open); the band is a row-local expression computed before
+    scoring, so the metrics come from one grouped confusion matrix.
+    """
+    split = holdout.split_utterances(_utterances(spark, base_dir))
+    model = fit_naive_bayes(split.train, "message", "label")
+    test = split.test.withColumn("min_words", length_band(word_count(F.col("message"))))
+    scored = model.predict(test, ["utterance_id"], "message", carry_cols=["label", "min_words"])
+    cm = metrics.confusion_long(scored, group_cols=["min_words"])
+    return metrics.weighted_from_confusion(cm, ["min_words"]).select("min_words", "n_test", "accuracy", "weighted_f1")
+
+
 # -- Naive Bayes model tables -------------------------------------------
 
 def _train_split_model(spark: SparkSession, base_dir: str) -> NaiveBayesModel:

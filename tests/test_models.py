@@ -211,3 +211,29 @@ def test_label_a_list_of_messages(spark):
     rows = label_messages(spark, model, [m for m, _ in REQUESTS], intents).collect()
     assert [r["prediction"] for r in rows] == [l for _, l in REQUESTS]
     assert [r["intent"] for r in rows] == ["Move_activities", "Delete_activities", "show_schedule"]
+
+
+def test_word_count_and_length_bands_match_python(spark):
+    from intentional.plans.model_jobs import LENGTH_BAND_STARTS, length_band, word_count
+
+    texts = ["", "   ", "one", " two  words ", "tab\tand\nnewline here", "a b c d e f g h i j k",
+             " ".join(["w"] * 25), "x y z"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, message string")
+    got = {r["i"]: (r["n"], r["band"]) for r in df.select(
+        "i", word_count(F.col("message")).alias("n"), length_band(word_count(F.col("message"))).alias("band")
+    ).collect()}
+    for i, t in enumerate(texts):
+        n = len(t.split())
+        band = max([s for s in LENGTH_BAND_STARTS if n >= s], default=0)
+        assert got[i] == (n, band), t
+
+
+def test_per_length_metrics_add_up_to_the_holdout(spark):
+    from intentional.plans import model_jobs
+
+    base = data_dir("odd")
+    bands = model_jobs.per_length_holdout_metrics(spark, base).collect()
+    whole = model_jobs.holdout_accuracy(spark, base).collect()[0]
+    assert sum(r["n_test"] for r in bands) == whole["n_test"]
+    correct = sum(r["accuracy"] * r["n_test"] for r in bands)
+    assert correct / whole["n_test"] == pytest.approx(whole["accuracy"])
