@@ -8,6 +8,7 @@ bytes.  This one is built blockwise so that memory stays bounded:
    strings are ranked first, over all documents: alone, or tied with another.
 2. A suffix can only share `length` bytes with another if it reaches a tied
    sample within one period, which rules out most suffixes without sorting them.
+   Of equal texts only the first takes part; all of them are repeats anyway.
 3. The remaining suffixes go to buckets and each bucket is sorted on its own.
    The key is a 64-bit hash of the first `length` bytes, so a tie is settled in
    one step however long it is.
@@ -15,6 +16,8 @@ bytes.  This one is built blockwise so that memory stays bounded:
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +35,7 @@ COVERS = {
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
     273: (0, 1, 3, 7, 15, 31, 63, 90, 116, 127, 136, 181, 194, 204, 233, 238, 255),
 }
+TEXTS, SAMPLES, SUFFIXES = 0, 1, 2
 #: Share of suffixes expected to reach a tied sample; it only sets the number of buckets.
 TIED_SHARE = 0.2
 
@@ -44,28 +48,65 @@ def cover_for(length: int) -> tuple[int, np.ndarray]:
     return period, sampled
 
 
-def _texts(table: pa.Table, text_col: str):
-    """Slices of a block: its texts' bytes, offsets, hash sums and the place of each byte in its text."""
+class Part(NamedTuple):
+    """A slice of a block: bytes, text offsets, hash sums, and for each byte how many of its text precede and follow it."""
+
+    data: np.ndarray
+    own: np.ndarray
+    sums: np.ndarray
+    place: np.ndarray
+    left: np.ndarray
+
+
+def _parts(table: pa.Table, text_col: str) -> list[Part]:
     data, offsets = ta.text_bytes(table[text_col])
+    parts = []
     for first, last in ta.slices(offsets):
         own = offsets[first : last + 1] - offsets[first]
         part = data[offsets[first] : offsets[last]]
-        place = np.arange(part.size) - np.repeat(own[:-1], np.diff(own))
-        left = np.repeat(np.diff(own), np.diff(own)) - place
-        yield part, own, ta.prefix_sums(ta.byte_values(part)), place, left
+        place = (np.arange(part.size) - np.repeat(own[:-1], np.diff(own))).astype(np.int32)
+        left = np.repeat(np.diff(own), np.diff(own)).astype(np.int32) - place
+        parts.append(Part(part, own, ta.prefix_sums(ta.byte_values(part)), place, left))
+    return parts
+
+
+def _joined(found: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *found])
+
 
+def _whole_texts(parts: list[Part], length: int) -> np.ndarray:
+    """A hash of each text of at least `length` bytes; 0 for a shorter one."""
+    found = []
+    for p in parts:
+        begin, size = p.own[:-1], np.diff(p.own)
+        powers = ta.powers(p.sums.size)[1]
+        found.append(np.where(size >= length, ta.mix((p.sums[p.own[1:]] - p.sums[begin]) * powers[begin] + size.astype(np.uint64)), np.uint64(0)))
+    return _joined(found)
+
+
+def _copies(texts: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts of a block have an equal one anywhere, and which of them an earlier one stands for."""
+    keys, at, same, count = np.unique(texts, return_index=True, return_inverse=True, return_counts=True)
+    if not keys.size:
+        return np.zeros(0, bool), np.zeros(0, bool)
+    later = np.ones(texts.size, bool)
+    later[at[found % 2 == 0]] = False
+    return ((count > 1) | (found >= 4))[same] & (texts > 0), later & (texts > 0)
 
-def _samples(table: pa.Table, text_col: str, length: int):
+
+def _alone(parts: list[Part], found: pa.Table, length: int) -> list[np.ndarray]:
+    """For each slice, which bytes belong to a text that no earlier copy stands for."""
+    later = _copies(_whole_texts(parts, length), answers(found, TEXTS))[1]
+    sizes = np.cumsum([0, *(p.own.size - 1 for p in parts)])
+    return [np.repeat(~later[a:b], np.diff(p.own)) for p, a, b in zip(parts, sizes[:-1], sizes[1:], strict=True)]
+
+
+def _samples(parts: list[Part], alone: list[np.ndarray], length: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each slice, its sampled places that a full string follows, and the strings' hashes."""
     period, sampled = cover_for(length)
     reach = length - period + 1
-    for part, own, sums, place, left in _texts(table, text_col):
-        at = np.flatnonzero(sampled[place % period] & (left >= reach))
-        yield part, own, sums, left, at, ta.byte_windows(sums, at, reach)
-
-
-def _joined(found: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint64), *found])
+    places = [np.flatnonzero(sampled[p.place % period] & (p.left >= reach) & own) for p, own in zip(parts, alone, strict=True)]
+    return [(at, ta.byte_windows(p.sums, at, reach)) for p, at in zip(parts, places, strict=True)]
 
 
 def _tied(keys: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -76,16 +117,20 @@ def _tied(keys: np.ndarray, found: np.ndarray) -> np.ndarray:
     return ((count > 1) | (found >= 4))[same]
 
 
-def _suffixes(table: pa.Table, ranks: np.ndarray, text_col: str, length: int):
+def _suffixes(parts: list[Part], found: pa.Table, length: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each slice, the suffixes that reach a tied sample within one period, and their hashes."""
     period, _ = cover_for(length)
-    tied, done = _tied(_joined([s[5] for s in _samples(table, text_col, length)]), ranks), 0
-    for part, own, sums, left, at, _keys in _samples(table, text_col, length):
+    alone = _alone(parts, found, length)
+    samples = _samples(parts, alone, length)
+    tied, done, suffixes = _tied(_joined([s[1] for s in samples]), answers(found, SAMPLES)), 0, []
+    for p, own, (at, keys) in zip(parts, alone, samples, strict=True):
         at = at[tied[done : done + at.size]]
-        done += _keys.size
-        near = ta.covered(np.maximum(at - period + 1, 0), period, part.size + period)[: part.size]
-        at = np.flatnonzero(near & (left >= length))
-        yield part, own, at, ta.byte_windows(sums, at, length)
+        done += keys.size
+        size = p.data.size + 1
+        near = np.cumsum(np.bincount(at - np.minimum(p.place[at], period - 1), minlength=size) - np.bincount(at + 1, minlength=size))[:-1] > 0
+        at = np.flatnonzero(near & (p.left >= length) & own)
+        suffixes.append((at, ta.byte_windows(p.sums, at, length)))
+    return suffixes
 
 
 def _whole_characters(part: np.ndarray, cut: np.ndarray) -> np.ndarray:
@@ -98,12 +143,15 @@ def _whole_characters(part: np.ndarray, cut: np.ndarray) -> np.ndarray:
 
 
 def _without_repeats(table: pa.Table, found: pa.Table, text_col: str, length: int) -> pa.Table:
-    slices = list(_suffixes(table, answers(found, 0), text_col, length))
-    tied, done = _tied(_joined([s[3] for s in slices]), answers(found, 1)), 0
+    parts = _parts(table, text_col)
+    suffixes = _suffixes(parts, found, length)
+    tied, done = _tied(_joined([k for _, k in suffixes]), answers(found, SUFFIXES)), 0
+    copied, row = _copies(_whole_texts(parts, length), answers(found, TEXTS))[0], 0
     kept, text, sizes, lost, spans = [], [], [], [], []
-    for part, own, at, keys in slices:
+    for (part, own, *_), (at, keys) in zip(parts, suffixes, strict=True):
         cut = ta.covered(at[tied[done : done + at.size]], length, part.size)
-        done += keys.size
+        cut |= np.repeat(copied[row : row + own.size - 1], np.diff(own))
+        done, row = done + keys.size, row + own.size - 1
         whole = _whole_characters(part, cut)
         # A span ends where its text ends, even if the next text begins with another.
         begins = cut & ~np.append(False, cut[:-1])
@@ -140,12 +188,21 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     blocks = id_blocks(docs, id_col, text_col)
     period, sampled = cover_for(length)
     n_samples = blocks.text_bytes * float(sampled.mean())
-    ranks = ask(blocks, lambda t: _joined([s[5] for s in _samples(t, text_col, length)]), n_samples, short=True)
+
+    def whole(docs_of: pa.Table) -> np.ndarray:
+        return _whole_texts(_parts(docs_of, text_col), length)
+
+    def samples(docs_of: pa.Table, found: pa.Table) -> np.ndarray:
+        parts = _parts(docs_of, text_col)
+        return _joined([k for _, k in _samples(parts, _alone(parts, found, length), length)])
 
     def candidates(docs_of: pa.Table, found: pa.Table) -> np.ndarray:
-        return _joined([s[3] for s in _suffixes(docs_of, answers(found, 0), text_col, length)])
+        return _joined([k for _, k in _suffixes(_parts(docs_of, text_col), found, length)])
 
-    ties = ask(blocks, candidates, blocks.text_bytes * TIED_SHARE, short=False, part=1, found=ranks)
+    texts = ask(blocks, whole, blocks.text_bytes / 1000, short=False, part=TEXTS)
+    ranks = ask(blocks, samples, n_samples, short=True, part=SAMPLES, found=texts)
+    known = texts.unionAll(ranks)
+    ties = ask(blocks, candidates, blocks.text_bytes * TIED_SHARE, short=False, part=SUFFIXES, found=known)
     rest = [f for f in blocks.frame.schema if f.name not in (BLOCK, text_col)]
     schema = ", ".join(
         [*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), f"`{text_col}` string", "kept_bytes binary", "n_bytes long", "n_removed long", "n_spans long"]
@@ -154,5 +211,5 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     def cut(docs_of: pa.Table, found: pa.Table) -> pa.Table:
         return _without_repeats(docs_of, found, text_col, length)
 
-    sides = blocks.frame.groupBy(BLOCK).cogroup(blocks.meet(ranks.unionAll(ties)).groupBy("block"))
+    sides = blocks.frame.groupBy(BLOCK).cogroup(blocks.meet(known.unionAll(ties)).groupBy("block"))
     return sides.applyInArrow(cut, schema).select(*(F.col(f"`{c}`") for c in docs.columns), *made)
