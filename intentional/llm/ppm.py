@@ -96,11 +96,10 @@ def text_log_probabilities(row: np.ndarray, share: np.ndarray, spelled: np.ndarr
     return (np.logaddexp.reduce(each) - np.log(len(ESCAPES))) / np.log(10)
 
 
-def _counted(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys and how often each occurs where `train` holds."""
-    keys_, same = np.unique(np.concatenate([np.unique(keys[~train]), keys[train]]), return_inverse=True)
-    n_other = same.size - int(train.sum())
-    return keys_, np.bincount(same[n_other:], minlength=keys_.size).astype(np.uint32)
+def _counted(keys: np.ndarray, train: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Distinct keys with their counts where `train` holds, and those elsewhere with 0."""
+    other = np.unique(keys[~train])
+    return [np.unique(keys[train], return_counts=True), (other, np.zeros(other.size, np.int64))]
 
 
 def _slices(table: pa.Table, text_col: str, order: int):
@@ -154,8 +153,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         found: dict[int, list] = {WORD: [], STRING: []}
         for first, last, keys, row, codes, sizes in _slices(table, text_col, order):
             own = learn[first:last]
-            found[WORD].append(_counted(keys, own[row]))
-            found[STRING].append(_counted(codes, np.repeat(own, sizes)))
+            found[WORD].extend(_counted(keys, own[row]))
+            found[STRING].extend(_counted(codes, np.repeat(own, sizes)))
         rows = []
         for part, parts in found.items():
             keys, counts = _merged(parts)
@@ -228,24 +227,25 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     replies = replies.select("block", "part", "bucket", "answer", "total.tokens", "total.kinds")
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
-        slices = list(_slices(table, text_col, order))
+        slices = []
+        for first, last, keys, row, codes, _sizes in _slices(table, text_col, order):
+            last_byte = codes & np.uint64(0xFF)
+            ends = np.flatnonzero((last_byte == 32) | (last_byte == 10))
+            (words, word), (strings_, string) = (np.unique(x, return_inverse=True) for x in (keys, codes))
+            slices.append((last - first, row, ends, last_byte[ends] == 32, {WORD: words, STRING: strings_}, word, string.astype(np.int32)))
         value = {}
-        for part, i, kind in ((WORD, 2, np.int64), (STRING, 4, np.float32)):
-            keys = np.unique(np.concatenate([np.unique(s[i]) for s in slices]))
+        for part, kind in ((WORD, np.int64), (STRING, np.float32)):
+            keys = np.unique(np.concatenate([s[4][part] for s in slices]))
             own = found.filter(pa.compute.equal(found["part"], part)).sort_by("bucket")
             aligned = np.empty(keys.size, kind)
             aligned[_dealt(keys, bits)[0]] = np.frombuffer(b"".join(own["answer"].to_pylist()), kind)
             value[part] = keys, aligned
         tokens, kinds = found["tokens"][0].as_py(), found["kinds"][0].as_py()
         out = []
-        for first, last, keys, row, codes, _sizes in slices:
-            n = last - first
-            count = value[WORD][1][np.searchsorted(value[WORD][0], keys)]
-            byte = value[STRING][1][np.searchsorted(value[STRING][0], codes)].astype(np.float64)
-            last_byte = codes & np.uint64(0xFF)
-            ends = np.flatnonzero((last_byte == 32) | (last_byte == 10))
-            spelled = np.add.reduceat(byte, np.append(0, ends[:-1] + 1))
-            is_word = last_byte[ends] == 32
+        for n, row, ends, is_word, own, word, string in slices:
+            counts, bytes_ = (value[part][1][np.searchsorted(value[part][0], own[part])] for part in (WORD, STRING))
+            count = counts[word]
+            spelled = np.add.reduceat(bytes_.astype(np.float64)[string], np.append(0, ends[:-1] + 1))
             spelled = np.concatenate([spelled[is_word], spelled[~is_word]])
             base = np.log10((count + 1.0) / (tokens + kinds + 1))
             sums = (np.bincount(row, weights, minlength=n) for weights in (None, count > 0, base))
