@@ -36,6 +36,8 @@ BAND = 100 / PERCENT
 #: Sizes from which frequent shingles are indexed in pairs.
 PAIRED_SIZE = 16
 WORD_BYTES = 6
+#: Bits of a set's parity map; two maps differ in no more bits than the sets differ in shingles.
+MAP_BITS = 1024
 SETS, SHARED = 0, 1
 
 
@@ -92,6 +94,12 @@ def index_keys(tokens: np.ndarray, size: int, rare: int) -> np.ndarray:
     return np.unique(np.concatenate(keys))
 
 
+def parity_map(tokens: np.ndarray) -> list[int]:
+    """For each of MAP_BITS classes of shingles, whether the set holds an odd number of them, as 64-bit integers."""
+    odd = np.bincount((tokens % np.uint64(MAP_BITS)).astype(np.int64), minlength=MAP_BITS) % 2 == 1
+    return np.packbits(odd).view(np.int64).tolist()
+
+
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per document: `id_col`, `n_shingles`, `signature` (null for an empty set), and for the first
     document of each set that may have a partner its shared shingles `tokens`, `rare` of them rare."""
@@ -167,6 +175,15 @@ def set_links(sets: DataFrame) -> DataFrame:
 
     index = sets.mapInArrow(keyed, "key long, id long, n long")
 
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = [np.asarray(t.values).view(np.uint64) for t in batch.column("tokens")]
+            alone = [n - t.size for n, t in zip(batch.column("n_shingles").to_pylist(), tokens, strict=True)]
+            maps = pa.array([parity_map(t) for t in tokens], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("signature"), pa.array(alone, pa.int64()), maps], ["id", "alone", "map"])
+
+    maps = sets.mapInArrow(mapped, "id long, alone long, map array<long>")
+
     def near(a: str, b: str):
         return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
 
@@ -181,9 +198,13 @@ def set_links(sets: DataFrame) -> DataFrame:
         links = connected(new if links is None else new.unionAll(links.toDF("a", "b")))
     grouped = _rooted(index, links)
     apart = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    grouped = grouped.join(apart, "key")
-    other = grouped.select("key", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "root")))
-    pairs = grouped.join(other, "key").where((F.col("root") < F.col("root2")) & near("n", "n2")).select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct()
+    grouped = grouped.join(apart, "key").join(maps, "id")
+    other = grouped.select("key", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "root", "alone", "map")))
+    differ = F.aggregate(F.zip_with("map", "map2", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+    most = (F.col("n") + F.col("n2") - F.col("alone") - F.col("alone2") - differ) / 2
+    alike = most * 100 >= (F.col("n") + F.col("n2") - most) * PERCENT
+    pairs = grouped.join(other, "key").where((F.col("root") < F.col("root2")) & near("n", "n2") & alike)
+    pairs = pairs.select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct()
     return connected(_verified(pairs, sets).unionAll(links.toDF("a", "b")))
 
 
