@@ -26,7 +26,7 @@ from intentional.llm import text_arrays as ta
 THRESHOLD = 0.6
 OVERLAP = 0.8
 SHINGLE = 5
-ITEM_BLOCK = 32
+ITEM_BLOCK = 8
 K1, B = 1.2, 0.75
 #: Bytes of benchmark text in one index; a larger benchmark is searched part by part.
 INDEX_BYTES = 16 << 20
@@ -131,11 +131,12 @@ def search(index: Index, w: ta.Words, texts: int, threshold: float = THRESHOLD)
     passage, term = query // n, query % n
     sizes = index.first[term + 1] - index.first[term]
     entry = np.arange(sizes.sum()) + np.repeat(index.first[term] - (np.cumsum(sizes) - sizes), sizes)
-    pair, of = np.unique(np.repeat(passage, sizes) * np.int64(index.floor.size) + index.blocks[entry], return_inverse=True)
-    bound = np.bincount(of, index.bounds[entry]) + index.floor[pair % index.floor.size]
+    n_blocks = index.floor.size
+    bound = np.bincount(np.repeat(passage, sizes) * np.int64(n_blocks) + index.blocks[entry], index.bounds[entry], minlength=int(pieces.sum()) * n_blocks)
+    pair = np.flatnonzero(bound.reshape(-1, n_blocks) + index.floor >= threshold - 1e-9)
     found: dict[tuple[int, int], float] = {}
     terms_of: tuple[int, set[int]] = (-1, set())
-    for p in pair[bound >= threshold - 1e-9].tolist():
+    for p in pair.tolist():
         number, block = divmod(p, index.floor.size)
         row = int(np.searchsorted(base, number, "right")) - 1
         if terms_of[0] != number:
