@@ -12,6 +12,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +84,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), f"`{text_col}` string", "n_words long", "n_removed long"])
 
     def cut(docs_of: pa.Table, answers_of: pa.Table) -> pa.Table:
-        return _repeats(docs_of.sort_by(id_col), answers(answers_of, 0), id_col, text_col, window)
+        order = pc.sort_indices(docs_of[id_col], null_placement="at_start")
+        return _repeats(docs_of.take(order), answers(answers_of, 0), id_col, text_col, window)
 
     sides = blocks.frame.groupBy(BLOCK).cogroup(blocks.meet(found).groupBy("block"))
     return sides.applyInArrow(cut, schema).select(*(F.col(f"`{c}`") for c in docs.drop("n_words", "n_removed", BLOCK).columns), "n_words", "n_removed")
