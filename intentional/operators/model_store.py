@@ -53,7 +53,8 @@ def latest_version(spark: SparkSession, path: str, kind: str) -> tuple[str, dict
     found = json.loads(files.read_text(spark, f"{path}/{MARKER}"))
     if found.get("kind") != kind:
         raise NotAModelFolder(f"{path} holds a {found.get('kind')} model, not {kind}")
-    for v in sorted((n for n in names if n.startswith("v-") and n[2:].isdigit()), reverse=True):
+    versions = (n for n in names if n.startswith("v-") and n[2:].isdigit())
+    for v in sorted(versions, key=lambda name: int(name[2:]), reverse=True):
         if "metadata.json" in files.list_names(spark, f"{path}/{v}"):
             return f"{path}/{v}", json.loads(files.read_text(spark, f"{path}/{v}/metadata.json"))
     raise NotAModelFolder(f"{path} has no committed version")

@@ -55,9 +55,12 @@ def preparation_flags(df: DataFrame, message_col: str = "message", label_col: st
     """
     parsed = parse_label(F.col(label_col))
     others = [c for c in df.columns if c != label_col]
+    floating = {f.name for f in df.schema if f.dataType.typeName() in ("float", "double")}
     complete = F.lit(True)
     for c in others:
         complete = complete & F.col(c).isNotNull()
+        if c in floating:
+            complete = complete & ~F.isnan(c)
     prepared = F.col(message_col).isNotNull() & complete & is_class_label(parsed)
     return df.withColumn("_has_message", F.col(message_col).isNotNull()).withColumn("_prepared", prepared)
 

@@ -158,7 +158,13 @@ def merge_new_keys(spark: SparkSession, table_path: str, updates: DataFrame, key
 
 def upsert_request_labels(spark: SparkSession, table_path: str, model: NaiveBayesModel,
                           requests: DataFrame, intents: DataFrame) -> int:
-    """Merge labels of the given requests into the keyed table at ``table_path``."""
+    """Merge labels of the given requests into the keyed table at ``table_path``.
+
+    Only requests that the table lacks are scored.
+    """
+    if files.exists(requests.sparkSession, table_path):
+        present = requests.sparkSession.read.parquet(table_path).select("request_id")
+        requests = requests.join(present, "request_id", "left_anti")
     labelled = label_requests_nb(model, requests, intents, carry_cols=["ingested_at"])
     updates = labelled.select(
         "request_id", "prediction", "intent", "probability", F.col("ingested_at").alias("first_ingested_at")

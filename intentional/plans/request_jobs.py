@@ -90,13 +90,21 @@ def intent_volume_by_workspace(spark: SparkSession, base_dir: str) -> DataFrame:
     return labelling.intent_volume_by_workspace(_nb_labelled(spark, base_dir, ["workspace_id"]))
 
 
+def _nb_labelled_reviewed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Naive Bayes labels of the requests that have a review; the others are not scored."""
+    model = labelling.train_naive_bayes(_t(spark, base_dir, "utterances"))
+    reviewed = _t(spark, base_dir, "request_reviews").select("request_id")
+    requests = _t(spark, base_dir, "requests").join(reviewed, "request_id", "left_semi")
+    return labelling.label_requests_nb(model, requests, _t(spark, base_dir, "intents"))
+
+
 def live_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    labelled = _nb_labelled(spark, base_dir)
+    labelled = _nb_labelled_reviewed(spark, base_dir)
     return labelling.live_confusion(labelled, _t(spark, base_dir, "request_reviews"))
 
 
 def live_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    labelled = _nb_labelled(spark, base_dir)
+    labelled = _nb_labelled_reviewed(spark, base_dir)
     return labelling.live_metrics(labelled, _t(spark, base_dir, "request_reviews"))
 
 

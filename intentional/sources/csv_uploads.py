@@ -3,13 +3,13 @@
 Each upload row carries one whole CSV file in ``body``.  The file is cut
 into records and fields with JVM expressions only:
 
-* a record ends at a line feed outside quotes; empty lines are skipped;
+* a record ends at a line feed outside quotes, or at a carriage return and
+  a line feed; empty lines are skipped;
 * a field that opens with a double quote runs to its closing quote and may
   hold commas and line breaks; inside it a backslash makes the next
   character literal;
 * the first record is the header and names the columns;
-* fields are read by ``from_csv`` with the backslash escape, so an empty
-  field and ``""`` both read as null; missing trailing fields are null,
+* an empty field and ``""`` both read as null; missing trailing fields are null,
   surplus ones are dropped and nothing is trimmed.
 
 Record splitting is one regular expression per file (possessive
@@ -24,21 +24,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field: either a quoted run (backslash escapes the next character)
-# followed by anything up to the next comma, or an unquoted run.
-_QUOTED = r'"(?:[^"\\]++|\\.)*+"[^,\n]*+'
-_PLAIN = r'[^,\n]*+'
-_FIELD = f"(?:{_QUOTED}|{_PLAIN})"
+# One CSV field: either a quoted run (a backslash makes any next character
+# literal, a line break too) followed by anything up to the next comma, or an
+# unquoted run.  A carriage return ends a run only before a line feed.
+_PLAIN = r"(?:[^,\r\n]|\r(?!\n))*+"
+_FIELD = rf'(?:"(?:[^"\\]|\\[\s\S])*+"{_PLAIN}|{_PLAIN})'
 RECORD_PATTERN = f"{_FIELD}(?:,{_FIELD})*+"
 
 # Columns a training file may name in its header.
 KNOWN_COLUMNS = ("message", "label", "note")
 
-# Widest header (in fields) whose columns are mapped by name.
-MAX_FIELDS = 32
-
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
-
 
 def split_records(body_col: str = "body") -> F.Column:
     """The non-empty records of a CSV text, in file order (header first)."""
@@ -46,21 +41,20 @@ def split_records(body_col: str = "body") -> F.Column:
     return F.filter(all_matches, lambda r: r != F.lit(""))
 
 
-def field_schema(width: int) -> str:
-    return ", ".join(f"c{i} STRING" for i in range(width))
-
+def field_values(record: F.Column) -> F.Column:
+    """The record's fields as an array: quotes and escapes resolved, empty fields null."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
-def parse_fields(record: F.Column, width: int = MAX_FIELDS) -> F.Column:
-    """The record's fields as a struct ``c0 .. c{width-1}`` (one parse per record)."""
-    return F.from_csv(record, field_schema(width), CSV_OPTIONS)
+    def value(field: F.Column) -> F.Column:
+        inside = F.regexp_extract(field, r'^"((?:[^"\\]|\\[\s\S])*+)"', 1)
+        after = F.regexp_replace(field, r'^"(?:[^"\\]|\\[\s\S])*+"', "")
+        quoted = F.concat(F.regexp_replace(inside, r"\\([\s\S])", "$1"), after)
+        return F.nullif(F.when(field.startswith('"'), quoted).otherwise(field), F.lit(""))
 
+    return F.transform(raw, value)
 
-def field_array_of(parsed: F.Column, width: int = MAX_FIELDS) -> F.Column:
-    return F.array(*[parsed.getField(f"c{i}") for i in range(width)])
 
-
-def csv_records(uploads: DataFrame, extra_cols: list[str] | tuple = ("workspace_id",),
-                width: int = MAX_FIELDS) -> DataFrame:
+def csv_records(uploads: DataFrame, extra_cols: list[str] | tuple = ("workspace_id",)) -> DataFrame:
     """One row per data record: upload_id, record_no, message, label, note, extra columns.
 
     ``record_no`` is 1-based among the file's data records; ``label`` is the
@@ -77,18 +71,14 @@ def csv_records(uploads: DataFrame, extra_cols: list[str] | tuple = ("workspace_
         F.element_at("_recs", 1).alias("_header"),
         F.posexplode("_recs").alias("_pos", "_rec"),
     ).where(F.col("_pos") > 0)
-    parsed = exploded.select(
+    named = exploded.select(
         "upload_id", *extra_cols, F.col("_pos").cast("bigint").alias("record_no"),
-        parse_fields(F.col("_header"), width).alias("_h"), parse_fields(F.col("_rec"), width).alias("_v"),
-    )
-    named = parsed.select(
-        "upload_id", *extra_cols, "record_no",
-        field_array_of(F.col("_h"), width).alias("_names"), field_array_of(F.col("_v"), width).alias("_values"),
+        field_values(F.col("_header")).alias("_names"), field_values(F.col("_rec")).alias("_values"),
     )
 
     def column(name: str) -> F.Column:
         pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
-        return F.when(pos > 0, F.element_at(F.col("_values"), pos)).alias(name)
+        return F.when(pos > 0, F.try_element_at(F.col("_values"), pos)).alias(name)
 
     fields = F.struct(F.col("upload_id"), F.col("record_no"), *[column(c) for c in KNOWN_COLUMNS],
                       *[F.col(c) for c in extra_cols])

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id (copies are identical, so any copy will do).
 
-    Deduplication pre-aggregates per task before the shuffle on request_id.
+    Whole rows are compared after one shuffle on request_id, which needs no sort.
     """
-    return requests.dropDuplicates(["request_id"])
+    return requests.repartition("request_id").distinct()
 
 
 def ranked_within(df: DataFrame, group_col: str, order_cols: list[str], out_col: str = "position",

@@ -88,7 +88,7 @@ def test_rank_within_a_hot_group_matches_a_window(spark):
     assert got.join(want, "request_id").where(F.col("position") != F.col("want")).count() == 0
     hot_tasks = got.where("session_id = 7").select("request_id").join(
         got.select("request_id", F.spark_partition_id().alias("p")), "request_id").select("p").distinct().count()
-    assert hot_tasks >= 1
+    assert hot_tasks > 1
 
 
 def test_seeded_split_rows_are_test_in_about_a_fifth_of_seeds(spark):
@@ -104,3 +104,10 @@ def test_seeded_split_rows_are_test_in_about_a_fifth_of_seeds(spark):
     mean = sum(per_row) / len(per_row)
     var = sum((k - mean) ** 2 for k in per_row) / len(per_row)
     assert abs(var - seeds * 0.2 * 0.8) < 0.25 * seeds * 0.2 * 0.8
+
+
+def test_stage_counts_and_preparation_agree_on_nan(spark):
+    # Made-up corpus with a NaN in a column that rides along.
+    rows = [(1, "book a room", "1", 0.5), (2, "move it", "2", float("nan"))]
+    corpus = spark.createDataFrame(rows, "utterance_id long, message string, label string, weight double")
+    assert prepare.preparation_flags(corpus).where("_prepared").count() == prepare.prepare_corpus(corpus).count() == 1

@@ -94,3 +94,12 @@ def test_upload_stream_equals_batch(spark, scratch_dir):
     v = validated_records(uploads)
     assert rows_of(spark.read.parquet(acc).collect()) == rows_of(accepted(v).collect())
     assert rows_of(spark.read.parquet(quar).collect()) == rows_of(quarantined(v).collect())
+
+
+def test_replayed_batch_ignores_a_stopped_attempt(spark, scratch_dir):
+    # Made-up rows: a first attempt left part of its files and no commit mark.
+    rows = spark.createDataFrame([(1, 0.0), (2, 1.0)], "request_id long, prediction double")
+    rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch_dir}/batch_id=0/attempt-0")
+    for _ in range(2):
+        req_stream._write_batch_once(rows, 0, scratch_dir)
+    assert sorted(r.request_id for r in req_stream.read_labels(spark, scratch_dir).collect()) == [1, 2]

@@ -11,6 +11,10 @@ from intentional.plans import ingest, upload_jobs
 from intentional.sources.csv_uploads import csv_records
 
 
+def at_line_end(body: str, i: int) -> bool:
+    return body[i] == "\n" or body[i : i + 2] == "\r\n"
+
+
 def parse_body(body: str) -> list[list[str | None]]:
     """Records of one CSV text: line feeds end records outside quotes, empty lines are skipped,
     a field opening with a quote runs to its closing quote (backslash escapes the next
@@ -30,13 +34,13 @@ def parse_body(body: str) -> list[list[str | None]]:
                         buf.append(body[i])
                         i += 1
                 i += 1
-                while i < n and body[i] not in ",\n":
+                while i < n and body[i] != "," and not at_line_end(body, i):
                     buf.append(body[i])
                     i += 1
                 fields.append("".join(buf) or None)
             else:
                 j = i
-                while i < n and body[i] not in ",\n":
+                while i < n and body[i] != "," and not at_line_end(body, i):
                     i += 1
                 fields.append(body[j:i] or None)
             if i < n and body[i] == ",":
@@ -44,7 +48,7 @@ def parse_body(body: str) -> list[list[str | None]]:
                 continue
             break
         empty = i == start
-        i += 1
+        i += 2 if body[i : i + 2] == "\r\n" else 1
         if not empty:
             records.append(fields)
     return records
@@ -73,6 +77,9 @@ MADE_UP = [
     (2, 'message,label,note\nmove it,2,urgent\n"x,y",3\nz,,n\n'),
     (3, 'message,label\n'),
     (4, ''),
+    (6, 'message,label\n"a\\\nb",1\n"a\\xb c",2\n'),
+    (7, 'message,label\r\n"two\r\nlines",1\r\nplain,2\r\n'),
+    (8, ",".join(f"c{i}" for i in range(40)) + ",message,label\n" + "x," * 40 + "wide,3\n"),
     (5, 'message,label\n"back\\\\slash",1\nextra,1,surplus,fields\n  padded  , 2 \n'),
 ]
 
