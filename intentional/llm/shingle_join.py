@@ -197,13 +197,15 @@ def set_links(sets: DataFrame) -> DataFrame:
         new = _verified(best.select(F.col("id").alias("a"), F.col("centre").alias("b")), sets)
         links = connected(new if links is None else new.unionAll(links.toDF("a", "b")))
     grouped = _rooted(index, links)
-    apart = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    grouped = grouped.join(apart, "key").join(maps, "id")
-    other = grouped.select("key", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "root", "alone", "map")))
-    differ = F.aggregate(F.zip_with("map", "map2", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
-    most = (F.col("n") + F.col("n2") - F.col("alone") - F.col("alone2") - differ) / 2
-    alike = most * 100 >= (F.col("n") + F.col("n2") - most) * PERCENT
-    pairs = grouped.join(other, "key").where((F.col("root") < F.col("root2")) & near("n", "n2") & alike)
+    # A key's largest group meets only sets outside it, so its members are never paired with each other.
+    main = grouped.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
+    grouped = grouped.join(main.where("groups > 1").select("key", "main"), "key").join(maps, "id")
+    other = grouped.where("root <> main").select("key", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "root", "alone", "map")))
+    differ = sum((F.bit_count(F.col("map")[i].bitwiseXOR(F.col("map2")[i])) for i in range(MAP_BITS // 64)), F.lit(0))
+    both = F.col("n") + F.col("n2")
+    # Twice the most shingles that both may hold, against the least that similar sets have in common.
+    alike = (both - F.col("alone") - F.col("alone2") - differ) * (100 + PERCENT) >= both * 2 * PERCENT
+    pairs = grouped.join(other, "key").where(((F.col("root") == F.col("main")) | (F.col("root") < F.col("root2"))) & near("n", "n2") & alike)
     pairs = pairs.select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct()
     return connected(_verified(pairs, sets).unionAll(links.toDF("a", "b")))
 
