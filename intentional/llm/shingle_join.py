@@ -165,38 +165,37 @@ def set_links(sets: DataFrame) -> DataFrame:
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("n_shingles", "rare"))
+            n, rare = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("n_shingles", "rare"))
             tokens = [np.asarray(t.values).view(np.uint64) for t in batch.column("tokens")]
-            keys = [index_keys(t, n, r) for t, n, r in zip(tokens, *columns, strict=True)]
+            alone = pa.array(n - np.array([t.size for t in tokens], np.int64))
+            keys = [index_keys(t, int(size), int(few)) for t, size, few in zip(tokens, n, rare, strict=True)]
             sizes = [k.size for k in keys]
             at = pa.array(np.repeat(np.arange(len(keys)), sizes))
             key = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(key), batch.column("signature").take(at), batch.column("n_shingles").take(at)], ["key", "id", "n"])
+            columns = [pa.array(key), *(c.take(at) for c in (batch.column("signature"), batch.column("n_shingles"), alone))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "id", "n", "alone"])
 
-    index = sets.mapInArrow(keyed, "key long, id long, n long")
+    index = sets.mapInArrow(keyed, "key long, id long, n long, alone long")
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = [np.asarray(t.values).view(np.uint64) for t in batch.column("tokens")]
-            alone = [n - t.size for n, t in zip(batch.column("n_shingles").to_pylist(), tokens, strict=True)]
             maps = pa.array([parity_map(t) for t in tokens], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("signature"), pa.array(alone, pa.int64()), maps], ["id", "alone", "map"])
+            yield pa.RecordBatch.from_arrays([batch.column("signature"), maps], ["id", "map"])
 
-    maps = sets.mapInArrow(mapped, "id long, alone long, map array<long>")
+    maps = sets.mapInArrow(mapped, "id long, map array<long>")
 
     def near(a: str, b: str):
         return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
 
-    links = None
-    for _ in range(2):
-        grouped = index.withColumn("root", F.col("id")) if links is None else _rooted(index, links)
-        centre = grouped.groupBy("key").agg(F.min(F.struct(F.xxhash64("id").alias("turn"), "id", "n", "root")).alias("c"), F.min("root").alias("low"), F.max("root").alias("high"))
-        centre = centre.where("low < high").select("key", F.col("c.id").alias("centre"), F.col("c.n").alias("cn"), F.col("c.root").alias("croot"))
-        met = grouped.join(centre, "key").where((F.col("root") != F.col("croot")) & near("n", "cn"))
-        best = met.groupBy("id", "centre").count().groupBy("id").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre"))
-        new = _verified(best.select(F.col("id").alias("a"), F.col("centre").alias("b")), sets)
-        links = connected(new if links is None else new.unionAll(links.toDF("a", "b")))
-    grouped = _rooted(index, links)
+    # The set with the fewest shingles of its own is nearest to what a key's near copies derive from.
+    centre = index.groupBy("key").agg(F.min(F.struct("alone", F.xxhash64("id").alias("turn"), "id", "n")).alias("c"), F.count("*").alias("sets"))
+    centre = centre.where("sets > 1").select("key", F.col("c.id").alias("centre"), F.col("c.n").alias("cn"))
+    met = index.join(centre, "key").where((F.col("id") != F.col("centre")) & near("n", "cn"))
+    best = met.groupBy("id", "centre").count().groupBy("id").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre"))
+    links = connected(_verified(best.select(F.col("id").alias("a"), F.col("centre").alias("b")), sets))
+    roots = links.select(F.col("node").alias("id"), "root")
+    grouped = index.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     # A key's largest group meets only sets outside it, so its members are never paired with each other.
     main = grouped.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
     grouped = grouped.join(main.where("groups > 1").select("key", "main"), "key").join(maps, "id")
@@ -210,11 +209,6 @@ def set_links(sets: DataFrame) -> DataFrame:
     return connected(_verified(pairs, sets).unionAll(links.toDF("a", "b")))
 
 
-def _rooted(index: DataFrame, links: DataFrame) -> DataFrame:
-    roots = links.select(F.col("node").alias("id"), "root")
-    return index.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-
-
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of 0.8 or more, directly or over others.
 
