@@ -195,10 +195,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     trie = trie.groupBy("branch").applyInArrow(model, "bucket int, keys binary, answer binary")
 
     def reply(asked: pa.Table, known: pa.Table) -> pa.Table:
-        """Training counts of the words and log probabilities of the strings that each block asked for.
-
-        The bucket's training tokens and distinct ones ride on its first row.
-        """
+        """Training counts of the words and log probabilities of the strings that each block asked for."""
         words, totals = _merged(unpacked(asked, WORD))
         codes = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(k, np.uint64) for k in known["keys"].to_pylist())])
         value = np.concatenate([np.zeros(0), *(np.frombuffer(v, np.float64) for v in known["answer"].to_pylist())])
@@ -208,23 +205,25 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         for part, keys in zip(asked["part"].to_pylist(), asked["keys"].to_pylist(), strict=True):
             keys = np.frombuffer(keys, np.uint64)
             found.append((totals[np.searchsorted(words, keys)] if part == WORD else value[np.searchsorted(codes, keys)].astype(np.float32)).tobytes())
-        first = [0] * (len(found) - 1)
         return _rows(
             {
                 "block": (asked["block"].to_pylist(), pa.int64()),
                 "part": (asked["part"].to_pylist(), pa.int32()),
                 "bucket": (asked["bucket"].to_pylist(), pa.int32()),
                 "answer": (found, pa.binary()),
-                "tokens": ([int(totals.sum()), *first], pa.int64()),
-                "kinds": ([int(np.count_nonzero(totals)), *first], pa.int64()),
             }
         )
 
+    def training_words(table: pa.Table) -> pa.Table:
+        """Training tokens of a bucket, and how many distinct ones."""
+        counts = _merged(unpacked(table, WORD))[1]
+        return pa.table({"tokens": [int(counts.sum())], "kinds": [int(np.count_nonzero(counts))]})
+
     replies = sent.groupBy("bucket").cogroup(trie.groupBy("bucket"))
-    replies = replies.applyInArrow(reply, "block long, part int, bucket int, answer binary, tokens long, kinds long")
-    totals = replies.agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("kinds").alias("kinds"))).scalar()
-    replies = replies.drop("tokens", "kinds").withColumn("total", totals)
-    replies = replies.select("block", "part", "bucket", "answer", "total.tokens", "total.kinds")
+    replies = replies.applyInArrow(reply, "block long, part int, bucket int, answer binary")
+    totals = sent.groupBy("bucket").applyInArrow(training_words, "tokens long, kinds long")
+    totals = totals.agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("kinds").alias("kinds"))).scalar()
+    replies = replies.withColumn("total", totals).select("block", "part", "bucket", "answer", "total.tokens", "total.kinds")
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
         slices = []
