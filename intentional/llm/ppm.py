@@ -18,6 +18,7 @@ each block gets back the values of its own strings.  The trie is never held whol
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -230,11 +231,11 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         for first, last, keys, row, codes, _sizes in _slices(table, text_col, order):
             last_byte = codes & np.uint64(0xFF)
             ends = np.flatnonzero((last_byte == 32) | (last_byte == 10))
-            (words, word), (strings_, string) = (np.unique(x, return_inverse=True) for x in (keys, codes))
+            (word, words), (string, strings_) = (pd.factorize(x) for x in (keys, codes))
             slices.append((last - first, row, ends, last_byte[ends] == 32, {WORD: words, STRING: strings_}, word, string.astype(np.int32)))
         value = {}
         for part, kind in ((WORD, np.int64), (STRING, np.float32)):
-            keys = np.unique(np.concatenate([s[4][part] for s in slices]))
+            keys = np.sort(pd.unique(np.concatenate([s[4][part] for s in slices])))
             own = found.filter(pa.compute.equal(found["part"], part)).sort_by("bucket")
             aligned = np.empty(keys.size, kind)
             aligned[_dealt(keys, bits)[0]] = np.frombuffer(b"".join(own["answer"].to_pylist()), kind)
