@@ -118,7 +118,7 @@ def _slices(table: pa.Table, text_col: str, order: int):
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     if not parts:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    keys, same = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    same, keys = pd.factorize(np.concatenate([k for k, _ in parts]), sort=True)
     return keys, np.bincount(same, np.concatenate([n for _, n in parts]), minlength=keys.size).astype(np.int64)
 
 
