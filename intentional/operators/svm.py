@@ -188,21 +188,27 @@ def fit_one_vs_rest_svm(train: DataFrame, text_col: str = "message", label_col:
     """
     feats = add_features(train.select(F.col(label_col).alias("label"), F.col(text_col).alias("_t")), "_t", settings)
     feats = feats.select("label", "features").persist()
+    data = None
     try:
         labels = [float(r["label"]) for r in feats.select("label").distinct().orderBy("label").collect()]
         if len(labels) < 2:
             raise ValueError("one-vs-rest needs at least two training labels")
         buckets = _occupied_buckets(feats) or [0]
         index = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("label")) - 1
-        data = feats.select(index.cast("double").alias("_y"), "features")
         first = _first_stage(buckets, settings, slice_fraction)
+        # OneVsRest caches its input unless it is cached already; the wider vectors are let go before the fits.
+        data = first.transform(feats.select(index.cast("double").alias("_y"), "features")).select("_y", "_x").persist()
+        data.count()
+        feats.unpersist()
         svm = LinearSVC(featuresCol="_x", labelCol="_y", maxIter=max_iter, regParam=reg_param)
         if parallelism is None:
             parallelism = max(1, min(len(labels), train.sparkSession.sparkContext.defaultParallelism))
         ovr = OneVsRest(classifier=svm, featuresCol="_x", labelCol="_y", parallelism=parallelism)
-        model = ovr.fit(first.transform(data))
+        model = ovr.fit(data)
     finally:
         feats.unpersist()
+        if data is not None:
+            data.unpersist()
     return OneVsRestSvm(labels, PipelineModel(stages=[first, model]), settings, max_iter, reg_param)
 
 

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from intentional.functions.labels import is_class_label, parse_label
-from intentional.functions.text import FeatureSettings
-from intentional.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from intentional.sources.csv_uploads import csv_records
 
 UPLOAD_SCHEMA = T.StructType([
@@ -25,6 +23,9 @@ UPLOAD_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+#: Timestamps without time zone in CSV files, to the microsecond.
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 ACCEPTED_COLUMNS = ["upload_id", "record_no", "workspace_id", "message", "label"]
 QUARANTINE_COLUMNS = ["upload_id", "record_no", "message", "label", "reason"]
 
@@ -38,15 +39,23 @@ def read_labelled_csv(spark: SparkSession, path: str, schema: T.StructType | str
     """Read CSV files with a header row, multi-line quoted fields and backslash escapes.
 
     With no schema the column types are inferred (an extra pass over the
-    files); passing one avoids it.  A multi-line CSV file cannot be split,
-    so parallelism comes from the number of files.
+    files); passing one avoids it.  Its columns are found by header name, and
+    header names that it lacks are left out.  A file whose header differs from
+    the others' raises.  An empty text, a missing field and one that does not
+    fit its type read as null.  A multi-line CSV file cannot be split, so
+    parallelism comes from the number of files.
     """
-    reader = spark.read.options(header=True, multiLine=True, sep=",", escape="\\")
+    reader = spark.read.options(header=True, multiLine=True, sep=",", escape="\\",
+                                timestampNTZFormat=CSV_TIMESTAMP)
     if schema is None:
-        reader = reader.option("inferSchema", True)
+        rows = reader.option("inferSchema", True).csv(path)
     else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+        wanted = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+        types = {f.name: f.dataType for f in wanted}
+        header = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in reader.csv(path).columns])
+        rows = reader.schema(header).option("enforceSchema", False).csv(path).select(wanted.names)
+    texts = {f.name for f in rows.schema if isinstance(f.dataType, T.StringType)}
+    return rows.select(*(F.nullif(c, F.lit("")).alias(c) if c in texts else F.col(c) for c in rows.columns))
 
 
 def validated_records(uploads: DataFrame) -> DataFrame:
@@ -99,8 +108,3 @@ def upload_summary(uploads: DataFrame) -> DataFrame:
     n = F.coalesce(F.col("n_records"), F.lit(0)).cast("bigint")
     ok = F.coalesce(F.col("n_accepted"), F.lit(0)).cast("bigint")
     return out.select("upload_id", "file_name", n.alias("n_records"), ok.alias("n_accepted"), (n - ok).alias("n_rejected"))
-
-
-def train_from_uploads(uploads: DataFrame, settings: FeatureSettings = FeatureSettings()) -> NaiveBayesModel:
-    """Naive Bayes on every accepted record of every upload."""
-    return fit_naive_bayes(accepted(validated_records(uploads)), "message", "label", settings)

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from intentional.functions.text import FeatureSettings
 from intentional.operators import metrics
 from intentional.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from intentional.operators.svm import OneVsRestSvm, binary_svm, fit_one_vs_rest_svm
 from intentional.plans import holdout
+from intentional.plans.ingest import read_labelled_csv
 from intentional.plans.labelling import train_naive_bayes
 from intentional.session import new_output_dir
 from intentional.sources.tables import read_table
@@ -60,6 +62,22 @@ def nb_holdout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return _nb_run(spark, base_dir).scored.select("utterance_id", "label", "prediction", "probability")
 
 
+def nb_confidence_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy of test rows per tenth of predicted probability, to choose the threshold for human review.
+
+    ``n_kept`` and ``accuracy_kept`` cover the rows of a band and all higher
+    ones: what stays automatic when every lower band goes to review.
+    """
+    band = F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("int")
+    right = (F.col("prediction") == F.col("label")).cast("long")
+    bands = _nb_run(spark, base_dir).scored.groupBy(band.alias("band")).agg(
+        F.count("*").alias("n_test"), F.avg("probability").alias("mean_probability"), F.sum(right).alias("n_right"))
+    higher = Window.orderBy(F.col("band").desc())  # ten rows at most
+    kept = F.sum("n_test").over(higher)
+    return bands.select("band", "n_test", "mean_probability", (F.col("n_right") / F.col("n_test")).alias("accuracy"),
+                        kept.alias("n_kept"), (F.sum("n_right").over(higher) / kept).alias("accuracy_kept"))
+
+
 def holdout_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.weighted_from_confusion(_nb_run(spark, base_dir).confusion).select("n_test", "accuracy")
 
@@ -180,10 +198,24 @@ def nb_top_buckets_per_class(spark: SparkSession, base_dir: str, k: int = 10) ->
 
 def nb_train_save(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train on all prepared utterances, save, and return the saved class table."""
-    u = _utterances(spark, base_dir)
-    counts = holdout.stage_counts(u).first()
-    model = train_naive_bayes(u)
-    path = model_dir or new_output_dir(spark, "nb_model")
+    return _train_and_save(_utterances(spark, base_dir), model_dir or new_output_dir(spark, "nb_model"))
+
+
+def nb_train_from_csv(spark: SparkSession, csv_path: str, schema: T.StructType | str,
+                      model_dir: str | None = None) -> DataFrame:
+    """Train on a labelled corpus in plain CSV files, save, and return the saved class table.
+
+    The files need a header line with the columns of ``schema``, ``message``
+    and ``label`` among them.  A model folder that holds other files, such as
+    the CSV files, is refused.
+    """
+    return _train_and_save(read_labelled_csv(spark, csv_path, schema), model_dir or new_output_dir(spark, "nb_model"))
+
+
+def _train_and_save(corpus: DataFrame, path: str) -> DataFrame:
+    spark = corpus.sparkSession
+    counts = holdout.stage_counts(corpus).first()
+    model = train_naive_bayes(corpus)
     model.save(spark, path)
     saved = NaiveBayesModel.load(spark, path)
     if sum(saved.class_counts) != counts["n_clean"]:

@@ -14,7 +14,7 @@ from intentional.operators import metrics
 from intentional.operators.model_store import NotAModelFolder
 from intentional.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from intentional.operators.svm import OneVsRestSvm, fit_one_vs_rest_svm
-from intentional.plans import holdout
+from intentional.plans import holdout, model_jobs
 
 # Two made-up calendar requests per intent class 0..5.
 LABELLED = [
@@ -237,3 +237,36 @@ def test_per_length_metrics_add_up_to_the_holdout(spark):
     assert sum(r["n_test"] for r in bands) == whole["n_test"]
     correct = sum(r["accuracy"] * r["n_test"] for r in bands)
     assert correct / whole["n_test"] == pytest.approx(whole["accuracy"])
+
+
+def test_confidence_bands_match_scored_rows(spark):
+    base = data_dir("sf0.001")
+    rows = model_jobs.nb_holdout_scores(spark, base).collect()
+    bands = {}
+    for r in rows:
+        bands.setdefault(min(9, int(r["probability"] * 10)), []).append(r["prediction"] == r["label"])
+    got = {r["band"]: r for r in model_jobs.nb_confidence_bands(spark, base).collect()}
+    assert got.keys() == bands.keys()
+    for band, right in bands.items():
+        kept = [x for b, own in bands.items() if b >= band for x in own]
+        assert (got[band]["n_test"], got[band]["n_kept"]) == (len(right), len(kept))
+        assert got[band]["accuracy"] == pytest.approx(sum(right) / len(right))
+        assert got[band]["accuracy_kept"] == pytest.approx(sum(kept) / len(kept))
+
+
+def test_few_svm_iterations_come_close_to_a_converged_fit(spark):
+    split = holdout.split_utterances(spark.read.parquet(f"{data_dir('sf0.001')}/utterances.parquet"))
+    train, test = split.train.coalesce(2).cache(), split.test.coalesce(1).cache()
+    narrow = FeatureSettings(num_features=1 << 10)
+
+    def labels(max_iter):
+        model = fit_one_vs_rest_svm(train, max_iter=max_iter, settings=narrow)
+        scored = model.predict(test, ["utterance_id"], "message", carry_cols=["label"]).collect()
+        return {r["utterance_id"]: (r["prediction"], r["label"]) for r in scored}
+
+    best = labels(150)
+    accuracy = sum(p == c for p, c in best.values()) / len(best)
+    for max_iter, agreed in ((10, 0.9), (30, 0.95)):
+        found = labels(max_iter)
+        assert sum(found[k][0] == best[k][0] for k in best) >= agreed * len(best)
+        assert sum(p == c for p, c in found.values()) / len(found) == pytest.approx(accuracy, rel=0.05)
