@@ -75,14 +75,17 @@ def index_keys(tokens: np.ndarray, size: int, rare: int) -> np.ndarray:
     Two sets with a similarity of PERCENT have a common key.  Their first common
     shingle lies in both prefixes; if it is rare, it is a key.  If not, all common
     ones are frequent, and prefixes longer by the number of groups hold one more
-    common shingle than there are groups, so two of them share a group.
+    common shingle than there are groups, so two of them share a group.  Sets below
+    PAIRED_SIZE index frequent shingles singly, and so do larger ones that can
+    have such a partner.
     """
     least = -(-size * PERCENT // 100)
     alone = size - tokens.size
     prefix = size - least + 1 - alone
     if size < PAIRED_SIZE or prefix <= rare:
         return tokens[:prefix]
-    keys = [tokens[: min(prefix, rare)]]
+    # `least` is also the size of the smallest possible partner.
+    keys = [tokens[: prefix if least < PAIRED_SIZE else min(prefix, rare)]]
     band = int(math.log(size) / math.log(BAND) + 1e-9)
     for label in (band, band + 1):
         groups = max(1, int(BAND ** (label - 1) / 5))

@@ -128,6 +128,11 @@ def test_similar_sets_share_an_index_key():
             limit = np.sort(base)[rare] if rare else 0
             keys = [shingle_join.index_keys(s, size, int((s < limit).sum())) for s in (base, other)]
             assert np.intersect1d(*keys).size
+    frequent = np.arange(1, 20, dtype=np.uint64) * np.uint64(977)
+    for small, large in ((15, 16), (15, 17), (15, 18), (14, 17), (13, 16), (16, 19)):
+        own = frequent[:large]
+        for part in (own[:small], own[-small:]):
+            assert np.intersect1d(shingle_join.index_keys(part, small, 0), shingle_join.index_keys(own, large, 0)).size
 
 
 def test_components_reach_the_smallest_node(spark):
