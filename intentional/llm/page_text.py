@@ -4,7 +4,7 @@ A page is read once into blocks of text.  Words score positive and tags
 negative, with weights by the element they stand in, learned from pages that mark
 their article themselves; the contiguous run of blocks with the highest sum is
 the content region.  Menus, adverts, comments and the like inside the region are
-left out.
+left out; inside an article element they do not count against it either.
 """
 
 from __future__ import annotations
@@ -124,6 +124,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     found = blocks(page or "")
     best, begin, end, total, start = 0.0, 0, 0, 0.0, 0
     for i, b in enumerate(found):
+        if b.aside and b.article:
+            continue
         total += len(b.text.split()) * weights["aside word" if b.aside else "word"]
         total += sum(weights.get(t, weights["tag"]) for t in b.tags if t in BLOCK_TAGS) / 10
         if total <= 0:

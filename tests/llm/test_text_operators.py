@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from intentional.llm import fingerprints, ppm, shingle_join
+from intentional.llm import fingerprints, page_text, ppm, shingle_join
 from intentional.llm.components import connected
 from intentional.llm.decontaminate import benchmark_matches
 from intentional.llm.fingerprints import fingerprint_edits
@@ -212,6 +212,13 @@ def test_page_text(spark):
     assert [got[i][0] for i in (5, 6, 7, 8)] == ["", "", "", "plain words"]
 
 
+def test_asides_do_not_split_an_article():
+    weights = page_text.PRIOR | {"word": 3.0, "aside word": -3.0}
+    advert, comments = (f"<div class='{name}'><p>{'buy this now ' * 40}</p></div>" for name in ("ad", "comments"))
+    page = f"<article><h1>A heading of some words</h1>{advert}<p>{'The body. ' * 30}</p>{comments}<p>The last words.</p></article>"
+    assert page_text.main_text(page, weights).split("\n") == ["A heading of some words", ("The body. " * 30).strip(), "The last words."]
+
+
 def test_benchmark_matches(spark):
     item = "Which river crosses the old made up town of Verra near the mill? The Orlo crosses it."
     rows = [(1, f"{'filler words here ' * 90}{item} {'more text ' * 40}"), (2, "The river crosses the town."), (3, None), (4, ""), (5, item.upper())]
