@@ -31,6 +31,8 @@ ASIDE_WORDS = frozenset(
     menu nav navbar navigation breadcrumb breadcrumbs sidebar widget related recommended share sharing social comment comments
     disqus footer masthead newsletter subscribe signup login search pagination pager copyright complementary contentinfo""".split()
 )
+#: Elements whose id is often made from their own words, so it says nothing about their part in the page.
+ANCHOR_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p dt a span".split())
 #: Elements that begin and end a block of text.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3
@@ -41,7 +43,7 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>""",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Weights where no page was learned from: of a word in the article's kind of element, of one in another, of a tag.
 PRIOR = {"word": 1.0, "aside word": -1.0, "tag": -1.0}
 
@@ -55,17 +57,53 @@ class Block(NamedTuple):
     tags: list[str]
 
 
-def _is_aside(tag: str, attributes: str, article: bool) -> bool:
-    if tag in ASIDE_TAGS or (tag == "header" and not article):
-        return True
+def _is_aside(tag: str, article: bool) -> bool:
+    return tag in ASIDE_TAGS or (tag == "header" and not article)
+
+
+def _named_aside(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
-    names = (next(filter(None, found), "") for found in _NAMES.findall(attributes))
+    names = (next(filter(None, values), "") for kind, *values in _NAMES.findall(attributes) if kind.lower() != "id" or tag not in ANCHOR_TAGS)
     return any(word in ASIDE_WORDS for name in names for word in re.split(r"[^a-z]+", name.lower()))
 
 
+def _frames(page: str) -> frozenset[int]:
+    """Places of the elements that hold more than half of the page's words."""
+    begun: dict[str, list[tuple[int, int]]] = {}
+    held: list[tuple[int, int]] = []
+    words, at = 0, 0
+    for m in _MARKUP.finditer(page):
+        words += len(page[at : m.start()].split())
+        at = m.end()
+        tag = (m[3] or "").lower()
+        if tag and not m[2]:
+            begun.setdefault(tag, []).append((m.start(), words))
+        elif begun.get(tag):
+            start, before = begun[tag].pop()
+            held.append((start, words - before))
+    words += len(page[at:].split())
+    held += [(start, words - before) for left in begun.values() for start, before in left]
+    return frozenset(start for start, n in held if 2 * n > words)
+
+
 def blocks(page: str) -> list[Block]:
-    """Blocks of a page in order; an article element ends any menu or advert left open before it."""
+    """Blocks of a page in order; an article element ends any menu or advert left open before it.
+
+    Where no article is marked and elements named like a menu or advert leave less
+    than a tenth of the words, those around most of the page are taken as its frame.
+    """
+    found, named = _read(page, frozenset())
+    if named and not any(b.article for b in found):
+        sizes = [(len(b.text.split()), b.aside) for b in found]
+        if 10 * sum(n for n, aside in sizes if not aside) < sum(n for n, _ in sizes):
+            found, _ = _read(page, _frames(page))
+    return found
+
+
+def _read(page: str, frames: frozenset[int]) -> tuple[list[Block], bool]:
+    """Blocks of a page, and whether a name alone made any of them an aside; names of elements at `frames` do not count."""
+    named = False
     found: list[Block] = []
     text: list[str] = []
     tags: list[str] = []
@@ -97,13 +135,16 @@ def blocks(page: str) -> list[Block]:
             if not depth:
                 close()
                 aside = ""
-        elif not ends and tag not in VOID_TAGS and not m[4].endswith("/") and _is_aside(tag, m[4], article > 0):
-            close()
-            aside, depth = tag, 1
+        elif not ends and tag not in VOID_TAGS and not m[4].endswith("/"):
+            by_name = not _is_aside(tag, article > 0)
+            if not by_name or (m.start() not in frames and _named_aside(tag, m[4])):
+                close()
+                aside, depth = tag, 1
+                named |= by_name
         tags.append(tag)
     text.append(page[at:])
     close()
-    return found
+    return found, named
 
 
 def evidence(page: str) -> Counter:

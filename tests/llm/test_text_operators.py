@@ -219,6 +219,15 @@ def test_asides_do_not_split_an_article():
     assert page_text.main_text(page, weights).split("\n") == ["A heading of some words", ("The body. " * 30).strip(), "The last words."]
 
 
+def test_names_do_not_remove_headings_or_the_whole_page():
+    section = "<h2 id='related-work'>Related work</h2><p id=search>One two three.</p><h2><span id='Comments'>Comments</span></h2><p>Four five six.</p>"
+    want = "Related work\nOne two three.\nComments\nFour five six."
+    assert page_text.main_text(f"<article>{section}</article>", page_text.PRIOR) == want
+    menu, comments = "<ul class='menu'><li>Home</li></ul>", f"<div class='comments'>{'nice one ' * 20}</div>"
+    assert page_text.main_text(f"<body><div class='layout-with-sidebar'><div class='widget'>{menu}{section}</div></div></body>", page_text.PRIOR) == want
+    assert page_text.main_text(f"<body>{menu}<div>{section}</div>{comments}</body>", page_text.PRIOR) == want
+
+
 def test_benchmark_matches(spark):
     item = "Which river crosses the old made up town of Verra near the mill? The Orlo crosses it."
     rows = [(1, f"{'filler words here ' * 90}{item} {'more text ' * 40}"), (2, "The river crosses the town."), (3, None), (4, ""), (5, item.upper())]
