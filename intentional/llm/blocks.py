@@ -67,7 +67,7 @@ def _range_of(key: Column, cuts: list[int], low: int, high: int, parts: int) ->
         begins = F.element_at(F.array(*(F.lit(x).cast("long") for x in [low, *cuts])), (index + 1).cast("int"))
         ends = F.element_at(F.array(*(F.lit(x).cast("long") for x in [*cuts, high + 1])), (index + 1).cast("int"))
         index = index * parts + F.least(F.lit(parts - 1), F.floor((key - begins) / (ends - begins) * parts))
-    return F.coalesce(index, F.lit(0)).cast("long")
+    return F.when(key.isNull(), 0).otherwise(index).cast("long")
 
 
 def bucket_bits(keys: float) -> int:

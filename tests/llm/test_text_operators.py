@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from intentional.llm import fingerprints, page_text, ppm, shingle_join
+from intentional.llm import blocks, fingerprints, page_text, ppm, shingle_join
 from intentional.llm.components import connected
 from intentional.llm.decontaminate import benchmark_matches
 from intentional.llm.fingerprints import fingerprint_edits
@@ -76,6 +76,13 @@ def test_strings_match_plain_removal(docs):
     assert any(w[3] for w in want)
 
 
+def test_null_ids_share_the_first_of_many_blocks(spark):
+    ids = spark.createDataFrame([(None,), *((i,) for i in range(100))], "doc_id long")
+    found = {r.doc_id: r.block for r in ids.select("doc_id", blocks._range_of(F.col("doc_id"), [50], 0, 99, 4).alias("block")).collect()}
+    assert found[None] == found[0] == 0
+    assert [found[i] for i in range(100)] == sorted(found[i] for i in range(100)) and found[99] == 7
+
+
 def test_covers_hold_every_difference():
     for period, cover in COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
