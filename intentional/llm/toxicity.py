@@ -35,7 +35,8 @@ THREATS = "kill hurt beat destroy shoot stab strangle burn hang".split()
 TARGETS = "you your yours yourself he she they him her them his their these those people tu vous du ihr tú usted".split()
 NEGATIONS = "not never isn't aren't wasn't don't doesn't without nicht kein keine jamais".split()
 REPORTS = "said says wrote writes called calls claimed claims quoted reported alleged".split()
-_CLAUSE = re.compile(r"[.!?;:\n]")
+CLAUSE_MARKS = ".!?;:\n"
+_CLAUSE = re.compile(f"[{CLAUSE_MARKS}]")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
@@ -108,7 +109,7 @@ class Lexicon:
             at = last - size + 1
             if at < done or (at and text[at - 1].isalpha()):
                 continue
-            begin = max((m.end() for m in _CLAUSE.finditer(text, max(done, at - 300), at)), default=max(done, at - 300))
+            begin = max(done, *(text.rfind(mark, done, at) + 1 for mark in CLAUSE_MARKS))
             end = _CLAUSE.search(text, last + 1)
             done = end.end() if end else len(text)
             yield text[begin:done]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from intentional.llm import blocks, fingerprints, page_text, ppm, shingle_join
+from intentional.llm import blocks, fingerprints, page_text, ppm, shingle_join, toxicity
 from intentional.llm.components import connected
 from intentional.llm.decontaminate import benchmark_matches
 from intentional.llm.fingerprints import fingerprint_edits
@@ -209,6 +209,14 @@ def test_toxicity(spark):
     assert got[102].score < got[103].score
 
 
+def test_clauses_are_read_from_their_start():
+    # Invented text without punctuation.
+    lexicon = toxicity.Lexicon({})
+    filler = "some plain words " * 40
+    assert lexicon.weight(f"Fine. Anna said {filler} idiot") == lexicon.weight("idiot") / 2
+    assert lexicon.weight(f"Anna said so. {filler} idiot") == lexicon.weight("idiot")
+
+
 def test_page_text(spark):
     body = "<article><h1>A &amp; b</h1><p>One  two<br>three four five six.</p><div class='comments'>nice one</div><p>Seven eight nine ten.</article>"
     page = f"<html><head><title>T</title><script>var a='</p>'</script></head><nav><ul><li>Home</li></ul></nav><div class=ad>Buy this now</div>{body}<footer>(c)</footer></html>"
