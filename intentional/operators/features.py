@@ -97,12 +97,16 @@ def idf_weights(train: DataFrame, text_col: str = "message",
 def idf_from_vectors(f: DataFrame, vector_col: str = "features") -> tuple[DataFrame, int]:
     """:func:`idf_weights` over a DataFrame that already has the sparse count vectors."""
     idx = F.unwrap_udt(F.col(vector_col)).getField("indices")
-    agg = (
+    return idf_from_counts(
         f.select(F.explode(F.concat(F.array(F.lit(-1)), idx)).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("df"))
-        .checkpoint(eager=True)
     )
+
+
+def idf_from_counts(frequencies: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`idf_weights` from document frequencies (bucket, df), in which bucket -1 counts all rows."""
+    agg = frequencies.checkpoint(eager=True)
     first = agg.where(F.col("bucket") == -1).collect()
     n = int(first[0]["df"]) if first else 0
     table = agg.where(F.col("bucket") >= 0).select(

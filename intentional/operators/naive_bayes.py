@@ -207,6 +207,15 @@ def fit_naive_bayes(df: DataFrame, text_col: str = "message", label_col: str = "
             "label", "bucket", (F.col("x") * F.coalesce(F.col("idf"), F.lit(1.0))).alias("x")
         )
     stats = terms.groupBy("label", "bucket").agg(F.sum("x").alias("t")).checkpoint(eager=True)
+    return model_from_sums(stats, settings, smoothing, idf, n_idf)
+
+
+def model_from_sums(stats: DataFrame, settings: FeatureSettings = FeatureSettings(), smoothing: float = 1.0,
+                    idf: DataFrame | None = None, n_idf: int = 0) -> NaiveBayesModel:
+    """The model of summed counts (label, bucket, t), in which bucket -1 counts a label's rows.
+
+    ``stats`` is read several times, so it should be a written or checkpointed table.
+    """
     per_class = (
         stats.groupBy("label")
         .agg(
