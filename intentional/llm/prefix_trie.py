@@ -32,29 +32,28 @@ ABOVE = ["above_a", "above_b"]
 
 def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """One row for each conversation and depth: the node reached, the node above, words of the last turn, and whether it ends there."""
-    rows = turns.where("conv_id is not null").select(
-        "conv_id", "turn", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")])
-    hashed = rows.select("conv_id", "turn", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words"),
-                         *[F.xxhash64(F.lit(i), "role", "text").alias(f"h{i}") for i in (1, 2)])
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "h1", "h2")
+    rows = turns.select("conv_id", "turn", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")], F.lit(1).alias("said"))
+    if conversations is not None:  # a row that is no turn, before all turns
+        rows = rows.unionByName(conversations.select("conv_id", F.lit(0).alias("said")), allowMissingColumns=True)
+    hashed = rows.where("conv_id is not null").select(
+        "conv_id", "turn", "said", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words"),
+        *[F.xxhash64(F.lit(i), "role", "text").alias(f"h{i}") for i in (1, 2)])
+    order = Window.partitionBy("conv_id").orderBy("said", F.col("turn").asc_nulls_first(), "h1", "h2")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    placed = hashed.withColumn("depth", F.sum("said").over(so_far))
     # The digest of a sequence: hashes of every turn with its place, combined by exclusive or.
-    placed = hashed.withColumn("depth", F.row_number().over(order).cast("long"))
-    nodes = placed.select(
-        "conv_id", "depth", "words", F.lead("depth").over(order).isNull().alias("ends"),
-        *[F.bit_xor(F.xxhash64(F.lit(i), "depth", "h1", "h2")).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias(name)
-          for i, name in enumerate(NODE)])
-    nodes = nodes.select("*", *[F.lag(name, 1, 0).over(Window.partitionBy("conv_id").orderBy("depth")).alias(above)
-                                for name, above in zip(NODE, ABOVE)])
-    columns = ["conv_id", "depth", *NODE, *ABOVE, "words", "ends"]
-    zero = F.lit(0).cast("long")
-    root = [zero.alias(c) for c in ("depth", *NODE, *ABOVE, "words")]
-    here = F.struct(*columns)
-    top = F.struct("conv_id", *root, F.lit(False).alias("ends"))
-    paths = nodes.select(F.inline(F.when(F.col("depth") == 1, F.array(here, top)).otherwise(F.array(here))))
-    if conversations is not None:
-        silent = conversations.where("conv_id is not null").select("conv_id").distinct().join(rows, "conv_id", "left_anti")
-        paths = paths.unionByName(silent.select("conv_id", *root, F.lit(True).alias("ends")))
-    return paths
+    digests = [F.bit_xor(F.when(F.col("said") == 1, F.xxhash64(F.lit(i), "depth", "h1", "h2")).otherwise(0)).over(so_far).alias(name)
+               for i, name in enumerate(NODE)]
+    nodes = placed.select("conv_id", "depth", "said", "words", F.row_number().over(order).alias("row"),
+                          F.lead("depth").over(order).isNull().alias("ends"), *digests)
+    by_row = Window.partitionBy("conv_id").orderBy("row")
+    nodes = nodes.select("*", *[F.lag(name, 1, 0).over(by_row).alias(above) for name, above in zip(NODE, ABOVE)])
+    here = F.when(F.col("said") == 1, F.struct("conv_id", "depth", *NODE, *ABOVE, "words", "ends"))
+    # The last row that is no turn, or the first turn, adds the conversation to the root.
+    silent = F.col("ends") & (F.col("said") == 0)
+    zeros = [F.lit(0).cast("long").alias(c) for c in ("depth", *NODE, *ABOVE, "words")]
+    root = F.when((F.col("depth") == 1) & (F.col("said") == 1) | silent, F.struct("conv_id", *zeros, silent.alias("ends")))
+    return nodes.select(F.inline(F.array_compact(F.array(here, root))))
 
 
 def _keys(table: pa.Table, names: list[str]) -> np.ndarray:
