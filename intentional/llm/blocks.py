@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from intentional.llm import text_arrays as ta
+
 #: Name of the column that holds a row's block; an input column of this name is dropped.
 BLOCK = "__block"
 BLOCK_BYTES = 8 << 20
@@ -140,7 +142,7 @@ def ask(
     bits = bucket_bits(keys)
 
     def send(key: tuple, table: pa.Table, *more: pa.Table) -> pa.Table:
-        return packed(key[0].as_py(), part, np.unique(keys_of(table, *more)), bits, short)
+        return packed(key[0].as_py(), part, ta.distinct(keys_of(table, *more)), bits, short)
 
     if found is None:
         sent = blocks.frame.groupBy(BLOCK).applyInArrow(lambda key, table: send(key, table), ANSWERS)

@@ -69,7 +69,7 @@ def _words(text: str) -> ta.Words:
 
 def _shingles(keys: np.ndarray) -> np.ndarray:
     length = min(SHINGLE, keys.size)
-    return np.unique(ta.windows(keys, np.zeros(keys.size, np.int64), length)[1]) if length else keys
+    return ta.distinct(ta.windows(keys, np.zeros(keys.size, np.int64), length)[1]) if length else keys
 
 
 def build_index(rows: list[tuple[int, str]], threshold: float = THRESHOLD) -> Index:

@@ -99,7 +99,7 @@ def text_log_probabilities(row: np.ndarray, share: np.ndarray, spelled: np.ndarr
 
 def _counted(keys: np.ndarray, train: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Distinct keys with their counts where `train` holds, and those elsewhere with 0."""
-    other = np.unique(keys[~train])
+    other = ta.distinct(keys[~train])
     return [np.unique(keys[train], return_counts=True), (other, np.zeros(other.size, np.int64))]
 
 

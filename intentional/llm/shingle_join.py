@@ -94,7 +94,7 @@ def index_keys(tokens: np.ndarray, size: int, rare: int) -> np.ndarray:
         for group in np.unique(of):
             pairs = np.array(list(combinations(own[of == group].tolist(), 2)), np.uint64).reshape(-1, 2)
             keys.append(ta.mix(pairs.min(1) + ta.mix(pairs.max(1) + np.uint64(label))))
-    return np.unique(np.concatenate(keys))
+    return ta.distinct(np.concatenate(keys))
 
 
 def parity_map(tokens: np.ndarray) -> list[int]:

@@ -12,11 +12,14 @@ bytes.  This one is built blockwise so that memory stays bounded:
 3. The remaining suffixes go to buckets and each bucket is sorted on its own.
    The key is a 64-bit hash of the first `length` bytes, so a tie is settled in
    one step however long it is.
+
+Within a block, one slice of texts is worked on at a time.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -38,137 +41,132 @@ COVERS = {
 TEXTS, SAMPLES, SUFFIXES = 0, 1, 2
 #: Share of suffixes expected to reach a tied sample; it only sets the number of buckets.
 TIED_SHARE = 0.2
+#: Name of the column with a hash of the whole text, 0 for one shorter than `length`.
+TEXT_KEY = "__text_key"
 
 
 def cover_for(length: int) -> tuple[int, np.ndarray]:
     """The longest cover period up to 3/4 of the length, and which places in it are sampled."""
     period = max(p for p in COVERS if p == 1 or 4 * p <= 3 * length)
-    sampled = np.zeros(period, bool)
-    sampled[list(COVERS[period])] = True
-    return period, sampled
-
-
-class Part(NamedTuple):
-    """A slice of a block: bytes, text offsets, hash sums, and for each byte how many of its text precede and follow it."""
-
-    data: np.ndarray
-    own: np.ndarray
-    sums: np.ndarray
-    place: np.ndarray
-    left: np.ndarray
+    return period, np.array(COVERS[period])
 
 
-def _parts(table: pa.Table, text_col: str) -> list[Part]:
+def _slices(table: pa.Table, text_col: str) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The texts of a block a slice at a time: first and last text, their bytes and offsets."""
     data, offsets = ta.text_bytes(table[text_col])
-    parts = []
     for first, last in ta.slices(offsets):
-        own = offsets[first : last + 1] - offsets[first]
-        part = data[offsets[first] : offsets[last]]
-        place = (np.arange(part.size) - np.repeat(own[:-1], np.diff(own))).astype(np.int32)
-        left = np.repeat(np.diff(own), np.diff(own)).astype(np.int32) - place
-        parts.append(Part(part, own, ta.prefix_sums(ta.byte_values(part)), place, left))
-    return parts
+        yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
 
 
 def _joined(found: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *found])
 
 
-def _whole_texts(parts: list[Part], length: int) -> np.ndarray:
-    """A hash of each text of at least `length` bytes; 0 for a shorter one."""
-    found = []
-    for p in parts:
-        begin, size = p.own[:-1], np.diff(p.own)
-        powers = ta.powers(p.sums.size)[1]
-        found.append(np.where(size >= length, ta.mix((p.sums[p.own[1:]] - p.sums[begin]) * powers[begin] + size.astype(np.uint64)), np.uint64(0)))
-    return _joined(found)
+def _tied(keys: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Which keys of a block occur again, in it or in another block."""
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.append(True, np.diff(keys[order]) > 0)[: keys.size])
+    count = np.diff(np.append(first, keys.size))
+    tied = np.zeros(keys.size, bool)
+    tied[order] = np.repeat((count > 1) | (found >= 4), count)
+    return tied
 
 
-def _copies(texts: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _copies(table: pa.Table, found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Which texts of a block have an equal one anywhere, and which of them an earlier one stands for."""
+    texts = _text_keys(table)
     keys, at, same, count = np.unique(texts, return_index=True, return_inverse=True, return_counts=True)
     if not keys.size:
         return np.zeros(0, bool), np.zeros(0, bool)
+    found = answers(found, TEXTS)
     later = np.ones(texts.size, bool)
     later[at[found % 2 == 0]] = False
     return ((count > 1) | (found >= 4))[same] & (texts > 0), later & (texts > 0)
 
 
-def _alone(parts: list[Part], found: pa.Table, length: int) -> list[np.ndarray]:
-    """For each slice, which bytes belong to a text that no earlier copy stands for."""
-    later = _copies(_whole_texts(parts, length), answers(found, TEXTS))[1]
-    sizes = np.cumsum([0, *(p.own.size - 1 for p in parts)])
-    return [np.repeat(~later[a:b], np.diff(p.own)) for p, a, b in zip(parts, sizes[:-1], sizes[1:], strict=True)]
-
-
-def _samples(parts: list[Part], alone: list[np.ndarray], length: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each slice, its sampled places that a full string follows, and the strings' hashes."""
-    period, sampled = cover_for(length)
-    reach = length - period + 1
-    places = [np.flatnonzero(sampled[p.place % period] & (p.left >= reach) & own) for p, own in zip(parts, alone, strict=True)]
-    return [(at, ta.byte_windows(p.sums, at, reach)) for p, at in zip(parts, places, strict=True)]
-
-
-def _tied(keys: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Which keys of a block occur again, in it or in another block."""
-    if not keys.size:
-        return np.zeros(0, bool)
-    _, same, count = np.unique(keys, return_inverse=True, return_counts=True)
-    return ((count > 1) | (found >= 4))[same]
-
-
-def _suffixes(parts: list[Part], found: pa.Table, length: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each slice, the suffixes that reach a tied sample within one period, and their hashes."""
-    period, _ = cover_for(length)
-    alone = _alone(parts, found, length)
-    samples = _samples(parts, alone, length)
-    tied, done, suffixes = _tied(_joined([s[1] for s in samples]), answers(found, SAMPLES)), 0, []
-    for p, own, (at, keys) in zip(parts, alone, samples, strict=True):
-        at = at[tied[done : done + at.size]]
-        done += keys.size
-        size = p.data.size + 1
-        near = np.cumsum(np.bincount(at - np.minimum(p.place[at], period - 1), minlength=size) - np.bincount(at + 1, minlength=size))[:-1] > 0
-        at = np.flatnonzero(near & (p.left >= length) & own)
-        suffixes.append((at, ta.byte_windows(p.sums, at, length)))
-    return suffixes
-
-
-def _whole_characters(part: np.ndarray, cut: np.ndarray) -> np.ndarray:
-    """Extend a cut to all bytes of the UTF-8 characters that it touches."""
-    begins = (part & 0xC0) != 0x80
-    if begins.size:
-        begins[0] = True
-    character = np.cumsum(begins) - 1
-    return np.logical_or.reduceat(cut, np.flatnonzero(begins))[character] if part.size else cut
+def _text_keys(table: pa.Table) -> np.ndarray:
+    return table[TEXT_KEY].to_numpy().astype(np.int64).view(np.uint64)
+
+
+def _samples(own: np.ndarray, alone: np.ndarray, length: int) -> np.ndarray:
+    """Sampled places of the texts that take part, from which a sample's string fits into the text."""
+    period, cover = cover_for(length)
+    size, reach = np.diff(own), length - period + 1
+    rounds = np.where(alone & (size >= length), (size - reach) // period + 1, 0)
+    begin = np.repeat(own[:-1] - period * (np.cumsum(rounds) - rounds), rounds) + period * np.arange(rounds.sum())
+    at = (begin[:, None] + cover).ravel()
+    return at[at <= np.repeat(own[1:] - reach, rounds * cover.size)]
+
+
+def _sample_keys(table: pa.Table, later: np.ndarray, text_col: str, length: int) -> np.ndarray:
+    reach = length - cover_for(length)[0] + 1
+    return _joined([
+        ta.byte_windows(ta.prefix_sums(ta.byte_values(data)), _samples(own, ~later[first:last], length), reach)
+        for first, last, data, own in _slices(table, text_col)])
+
+
+def _suffixes(table: pa.Table, found: pa.Table, text_col: str, length: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The suffixes that reach a tied sample within one period: their places in each slice, and all their hashes."""
+    later = _copies(table, found)[1]
+    tied = _tied(_sample_keys(table, later, text_col, length), answers(found, SAMPLES))
+    period, done, places, keys = cover_for(length)[0], 0, [], []
+    for first, last, data, own in _slices(table, text_col):
+        at = _samples(own, ~later[first:last], length)
+        done, at = done + at.size, at[tied[done : done + at.size]]
+        text = np.searchsorted(own, at, "right") - 1
+        low, high = np.maximum(own[text], at - period + 1), np.minimum(at, own[text + 1] - length)
+        # Both bounds ascend, so what an earlier sample covers is cut off the next one.
+        low = np.maximum(low, np.append(0, high[:-1] + 1)[: high.size])
+        size = np.maximum(high - low + 1, 0)
+        places.append(np.repeat(low - (np.cumsum(size) - size), size) + np.arange(size.sum()))
+        if size.any():
+            keys.append(ta.byte_windows(ta.prefix_sums(ta.byte_values(data)), places[-1], length))
+    return places, _joined(keys)
+
+
+def _without(data: np.ndarray, own: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The texts without the given ranges, and how many bytes each has lost."""
+    change = np.zeros(data.size + 1, np.int32)
+    np.add.at(change, begin, 1)
+    np.add.at(change, end, -1)
+    kept = np.cumsum(change[:-1], dtype=np.int32) == 0
+    before = np.append(0, np.cumsum(kept, dtype=np.int64))[own]
+    texts = pa.Array.from_buffers(pa.large_binary(), own.size - 1, [None, pa.py_buffer(before), pa.py_buffer(data[kept])])
+    return texts.cast(pa.binary()), np.diff(own) - np.diff(before)
+
+
+def _whole_characters(data: np.ndarray, own: np.ndarray, text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Extend ranges to all bytes of the UTF-8 characters that they touch."""
+    inside = np.append((data & 0xC0) == 0x80, False)
+    while (back := inside[begin] & (begin > own[text])).any():
+        begin = begin - back
+    while (on := inside[end] & (end < own[text + 1])).any():
+        end = end + on
+    return begin, end
 
 
 def _without_repeats(table: pa.Table, found: pa.Table, text_col: str, length: int) -> pa.Table:
-    parts = _parts(table, text_col)
-    suffixes = _suffixes(parts, found, length)
-    tied, done = _tied(_joined([k for _, k in suffixes]), answers(found, SUFFIXES)), 0
-    copied, row = _copies(_whole_texts(parts, length), answers(found, TEXTS))[0], 0
-    kept, text, sizes, lost, spans = [], [], [], [], []
-    for (part, own, *_), (at, keys) in zip(parts, suffixes, strict=True):
-        cut = ta.covered(at[tied[done : done + at.size]], length, part.size)
-        cut |= np.repeat(copied[row : row + own.size - 1], np.diff(own))
-        done, row = done + keys.size, row + own.size - 1
-        whole = _whole_characters(part, cut)
-        # A span ends where its text ends, even if the next text begins with another.
-        begins = cut & ~np.append(False, cut[:-1])
-        begins[own[:-1][np.diff(own) > 0]] = cut[own[:-1][np.diff(own) > 0]]
-        for a, b in zip(own[:-1], own[1:], strict=True):
-            piece, gone = part[a:b], cut[a:b]
-            n = int(np.count_nonzero(gone))
-            kept.append(piece[~gone].tobytes() if n else piece.tobytes())
-            text.append(piece[~whole[a:b]].tobytes() if n else kept[-1])
-            sizes.append(b - a)
-            lost.append(n)
-            spans.append(int(np.count_nonzero(begins[a:b])))
-    table = table.drop_columns([BLOCK, text_col])
-    table = table.append_column(text_col, pa.array(text, pa.binary()).cast(pa.string()))
-    table = table.append_column("kept_bytes", pa.array(kept, pa.binary()))
-    for name, values in (("n_bytes", sizes), ("n_removed", lost), ("n_spans", spans)):
-        table = table.append_column(name, pa.array(values, pa.int64()))
+    places, keys = _suffixes(table, found, text_col, length)
+    tied, done, copied = _tied(keys, answers(found, SUFFIXES)), 0, _copies(table, found)[0]
+    columns = {name: [] for name in (text_col, "kept_bytes", "n_bytes", "n_removed", "n_spans")}
+    for (first, last, data, own), at in zip(_slices(table, text_col), places, strict=True):
+        done, at = done + at.size, at[tied[done : done + at.size]]
+        text = np.searchsorted(own, at, "right") - 1
+        at, text = at[~copied[first:last][text]], text[~copied[first:last][text]]
+        # Strings that touch or overlap within a text form one span; a text with a copy is one span.
+        new = np.append(True, (np.diff(at) > length) | (np.diff(text) > 0))[: at.size]
+        whole = np.flatnonzero(copied[first:last])
+        begin = np.append(at[new], own[:-1][whole])
+        end = np.append(at[np.append(new[1:], True)[: at.size]] + length, own[1:][whole])
+        text = np.append(text[new], whole)
+        kept, lost = _without(data, own, begin, end)
+        spans = np.bincount(text, minlength=last - first)
+        rest = _without(data, own, *_whole_characters(data, own, text, begin, end))[0].cast(pa.string())
+        for column, values in zip(columns.values(), (rest, kept, np.diff(own), lost, spans)):
+            column.append(values if isinstance(values, pa.Array) else pa.array(values.astype(np.int64)))
+    table = table.drop_columns([BLOCK, text_col, TEXT_KEY])
+    for (name, values), kind in zip(columns.items(), (pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.int64())):
+        table = table.append_column(name, pa.chunked_array(values, kind))
     return table
 
 
@@ -184,26 +182,24 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     text and zeros; texts shorter than `length` stay whole.
     """
     made = ["kept_bytes", "n_bytes", "n_removed", "n_spans"]
-    docs = docs.drop(*made, BLOCK)
-    blocks = id_blocks(docs, id_col, text_col)
-    period, sampled = cover_for(length)
-    n_samples = blocks.text_bytes * float(sampled.mean())
-
-    def whole(docs_of: pa.Table) -> np.ndarray:
-        return _whole_texts(_parts(docs_of, text_col), length)
+    docs = docs.drop(*made, BLOCK, TEXT_KEY)
+    key = F.when(F.octet_length(text_col) >= length, F.xxhash64(text_col)).otherwise(0)
+    blocks = id_blocks(docs.withColumn(TEXT_KEY, key), id_col, text_col)
+    period, cover = cover_for(length)
+    n_samples = blocks.text_bytes * cover.size / period
 
     def samples(docs_of: pa.Table, found: pa.Table) -> np.ndarray:
-        parts = _parts(docs_of, text_col)
-        return _joined([k for _, k in _samples(parts, _alone(parts, found, length), length)])
+        return _sample_keys(docs_of, _copies(docs_of, found)[1], text_col, length)
 
     def candidates(docs_of: pa.Table, found: pa.Table) -> np.ndarray:
-        return _joined([k for _, k in _suffixes(_parts(docs_of, text_col), found, length)])
+        return _suffixes(docs_of, found, text_col, length)[1]
 
-    texts = ask(blocks, whole, blocks.text_bytes / 1000, short=False, part=TEXTS)
+    only_keys = replace(blocks, frame=blocks.frame.select(BLOCK, TEXT_KEY))  # the texts stay where they are
+    texts = ask(only_keys, _text_keys, blocks.text_bytes / 1000, short=False, part=TEXTS)
     ranks = ask(blocks, samples, n_samples, short=True, part=SAMPLES, found=texts)
     known = texts.unionAll(ranks)
     ties = ask(blocks, candidates, blocks.text_bytes * TIED_SHARE, short=False, part=SUFFIXES, found=known)
-    rest = [f for f in blocks.frame.schema if f.name not in (BLOCK, text_col)]
+    rest = [f for f in blocks.frame.schema if f.name not in (BLOCK, TEXT_KEY, text_col)]
     schema = ", ".join(
         [*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), f"`{text_col}` string", "kept_bytes binary", "n_bytes long", "n_removed long", "n_spans long"]
     )

@@ -54,6 +54,12 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending; much faster for 64-bit keys than numpy.unique, which hashes them."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])[: keys.size]]
+
+
 def text_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of a text column and the offsets of its texts; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
