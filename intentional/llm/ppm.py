@@ -5,7 +5,7 @@ The context trie is a table of byte strings with their training counts: the last
 byte follows the context before it.  A byte that its longest context has not seen
 costs an escape to the next shorter one (method D: half a count for every
 distinct byte), which leaves out the bytes that the longer context has seen.
-Below two bytes of context all bytes left are equally likely.  A word as a whole
+Below the last context all bytes left are equally likely.  A word as a whole
 comes before its bytes: training words have their share of all tokens, less an
 escape to the byte trie.  How often to escape differs from text to text, so a
 text's probability is the mean over several escape rates, which adapts to it.
@@ -35,31 +35,51 @@ ESCAPES = (0.1, 0.3, 0.6, 0.9, 1.0)
 BRANCHES = 128
 #: Stands for the end of a text among the hashed words.
 END = np.uint64(0x6A09E667F3BCC909)
-WORD, STRING = 0, 1
+WORD, STRING, PAIR = 0, 1, 2
 #: Distinct words and byte strings for each byte of a block; it only sets the number of buckets.
 KEYS_PER_BYTE = 0.1
 
 
-def strings(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The string of `order` context bytes and the byte after it at each place of the texts, and each text's place count."""
-    stream = np.frombuffer(b"\n" * order + (b"\n" * order).join(texts) + b"\n" * order, np.uint8)
-    sizes = np.array([len(t) for t in texts]) + 1
+def strings(data: np.ndarray, offsets: np.ndarray, w: ta.Words, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The string of `order` context bytes and the byte after it at each place of the texts, and each text's place count.
+
+    `w` are the texts' words.  Texts stand apart by `order` line feeds.
+    """
+    length = w.end - w.start
+    sizes = np.bincount(w.row, length + 1, minlength=offsets.size - 1).astype(np.int64) + 1
+    stream = np.full(int(sizes.sum()) + (order - 1) * sizes.size + order, 10, np.uint8)
+    inside = ta.LOWER[data[ta.in_words(data)]]
+    word = np.arange(w.row.size)
+    stream[np.arange(inside.size) + np.repeat(word + order * (w.row + 1), length)] = inside
+    stream[np.cumsum(length) + word + order * (w.row + 1)] = 32
     codes = np.zeros(stream.size - order, np.uint64)
     for k in range(order + 1):
         codes = (codes << np.uint64(8)) | stream[k : stream.size - order + k]
-    begins = np.cumsum(sizes + order - 1) - (sizes + order - 1)
-    return codes[np.arange(sizes.sum()) + np.repeat(begins - (np.cumsum(sizes) - sizes), sizes)], sizes
+    return codes[_places(sizes, order)], sizes
+
+
+def _places(sizes: np.ndarray, order: int) -> np.ndarray:
+    """Which codes of a stream belong to a text or its end, not to the other line feeds between texts."""
+    change = np.zeros(int(sizes.sum()) + (order - 1) * sizes.size + 1, np.int8)
+    ends = np.cumsum(sizes + order - 1)
+    np.add.at(change, ends - (order - 1), 1)
+    np.add.at(change, ends, -1)
+    return np.cumsum(change[:-1], dtype=np.int8) == 0
 
 
-def log_probabilities(codes: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
+def log_probabilities(codes: np.ndarray, counts: np.ndarray, order: int, pairs: np.ndarray) -> np.ndarray:
     """log10 probability of the last byte of each distinct string after its context.
 
     All strings of the trie that share the last two context bytes must be present.
+    `pairs` counts each byte (column) after each single byte (row) in all of training.
     """
     levels = [(codes, counts.astype(np.float64), None)]
     for k in range(order - 1, LOWEST - 1, -1):
         shorter, up = np.unique(levels[-1][0] & np.uint64((1 << (8 * (k + 1))) - 1), return_inverse=True)
         levels.append((shorter, np.bincount(up, levels[-1][1], minlength=shorter.size), up))
+    pairs = pairs.astype(np.float64)
+    levels.append((np.arange(1 << 16, dtype=np.uint64), pairs.ravel(), (levels[-1][0] & np.uint64(0xFFFF)).astype(np.int64)))
+    levels.append((np.arange(1 << 8, dtype=np.uint64), pairs.sum(axis=0), np.arange(1 << 16) & 0xFF))
     whole = rest = below = None
     for i in range(len(levels) - 1, -1, -1):
         strings_, seen, _ = levels[i]
@@ -110,9 +130,8 @@ def _slices(table: pa.Table, text_col: str, order: int):
         own = offsets[first : last + 1] - offsets[first]
         part = data[offsets[first] : offsets[last]]
         w = ta.words(part, own, fold=True)
-        texts = [b" ".join([*part[a:b].tobytes().lower().split(), b""]) for a, b in zip(own[:-1], own[1:], strict=True)]
         keys = np.concatenate([w.key, np.full(last - first, END)])
-        yield first, last, keys, np.concatenate([w.row, np.arange(last - first)]), *strings(texts, order)
+        yield first, last, keys, np.concatenate([w.row, np.arange(last - first)]), *strings(part, own, w, order)
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -159,6 +178,9 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         rows = []
         for part, parts in found.items():
             keys, counts = _merged(parts)
+            if part == STRING:  # the last two bytes of every string, dealt by the first of them
+                pairs = np.bincount((keys & np.uint64(0xFFFF)).astype(np.int64), counts, 1 << 16).astype(np.uint32).reshape(256, 256)
+                rows += [(key[0].as_py(), PAIR, int(b), b"", pairs[b].tobytes()) for b in np.flatnonzero(pairs.any(axis=1))]
             at, edges = _dealt(keys, bits)
             for b in np.flatnonzero(np.diff(edges)):
                 own = at[edges[b] : edges[b + 1]]
@@ -183,20 +205,34 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         cut = [at[edges[b] : edges[b + 1]] for b in full]
         return _rows({"branch": (full, pa.int32()), "keys": ([codes[c].tobytes() for c in cut], pa.binary()), "counts": ([counts[c].tobytes() for c in cut], pa.binary())})
 
-    def model(table: pa.Table) -> pa.Table:
+    def pairs_of(table: pa.Table) -> pa.Table:
+        """How often each byte follows the byte that names the bucket."""
+        counts = [np.frombuffer(c, np.uint32) for c in table.filter(pa.compute.equal(table["part"], PAIR))["counts"].to_pylist()]
+        own = table["bucket"][:1] if counts else []
+        return _rows({"byte": (own, pa.int32()), "pairs": ([np.sum(counts, axis=0, dtype=np.int64).tobytes()] if counts else [], pa.binary())})
+
+    def model(table: pa.Table, after: pa.Table) -> pa.Table:
+        pairs = np.zeros((256, 256), np.int64)
+        for byte, own in zip(after["byte"].to_pylist(), after["pairs"].to_pylist(), strict=True):
+            pairs[byte] = np.frombuffer(own, np.int64)
+        if not table.num_rows:
+            return _rows({"bucket": ([], pa.int32()), "keys": ([], pa.binary()), "answer": ([], pa.binary())})
         codes = np.concatenate([np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()])
         counts = np.concatenate([np.frombuffer(n, np.int64) for n in table["counts"].to_pylist()])
-        value = log_probabilities(codes, counts, order)
+        value = log_probabilities(codes, counts, order, pairs)
         at, edges = _dealt(codes, bits)
         full = np.flatnonzero(np.diff(edges))
         cut = [at[edges[b] : edges[b + 1]] for b in full]
         return _rows({"bucket": (full, pa.int32()), "keys": ([codes[c].tobytes() for c in cut], pa.binary()), "answer": ([value[c].tobytes() for c in cut], pa.binary())})
 
     trie = sent.groupBy("bucket").applyInArrow(branch, "branch int, keys binary, counts binary")
-    trie = trie.groupBy("branch").applyInArrow(model, "bucket int, keys binary, answer binary")
+    every_branch = F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))).alias("branch")
+    after = sent.groupBy("bucket").applyInArrow(pairs_of, "byte int, pairs binary").select("*", every_branch)
+    trie = trie.groupBy("branch").cogroup(after.groupBy("branch")).applyInArrow(model, "bucket int, keys binary, answer binary")
 
     def reply(asked: pa.Table, known: pa.Table) -> pa.Table:
         """Training counts of the words and log probabilities of the strings that each block asked for."""
+        asked = asked.filter(pa.compute.not_equal(asked["part"], PAIR))
         words, totals = _merged(unpacked(asked, WORD))
         codes = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(k, np.uint64) for k in known["keys"].to_pylist())])
         value = np.concatenate([np.zeros(0), *(np.frombuffer(v, np.float64) for v in known["answer"].to_pylist())])
@@ -231,21 +267,19 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         for first, last, keys, row, codes, _sizes in _slices(table, text_col, order):
             last_byte = codes & np.uint64(0xFF)
             ends = np.flatnonzero((last_byte == 32) | (last_byte == 10))
-            (word, words), (string, strings_) = (pd.factorize(x) for x in (keys, codes))
-            slices.append((last - first, row, ends, last_byte[ends] == 32, {WORD: words, STRING: strings_}, word, string.astype(np.int32)))
+            slices.append((last - first, row, ends, last_byte[ends] == 32, {WORD: keys, STRING: codes}))
         value = {}
         for part, kind in ((WORD, np.int64), (STRING, np.float32)):
-            keys = np.sort(pd.unique(np.concatenate([s[4][part] for s in slices])))
+            keys = ta.distinct(np.concatenate([ta.distinct(s[4][part]) for s in slices]))
             own = found.filter(pa.compute.equal(found["part"], part)).sort_by("bucket")
             aligned = np.empty(keys.size, kind)
             aligned[_dealt(keys, bits)[0]] = np.frombuffer(b"".join(own["answer"].to_pylist()), kind)
-            value[part] = keys, aligned
+            value[part] = pd.Index(keys), aligned
         tokens, kinds = found["tokens"][0].as_py(), found["kinds"][0].as_py()
         out = []
-        for n, row, ends, is_word, own, word, string in slices:
-            counts, bytes_ = (value[part][1][np.searchsorted(value[part][0], own[part])] for part in (WORD, STRING))
-            count = counts[word]
-            spelled = np.add.reduceat(bytes_.astype(np.float64)[string], np.append(0, ends[:-1] + 1))
+        for n, row, ends, is_word, own in slices:
+            count, bytes_ = (value[part][1][value[part][0].get_indexer(own[part])] for part in (WORD, STRING))
+            spelled = np.add.reduceat(bytes_.astype(np.float64), np.append(0, ends[:-1] + 1))
             spelled = np.concatenate([spelled[is_word], spelled[~is_word]])
             base = np.log10((count + 1.0) / (tokens + kinds + 1))
             sums = (np.bincount(row, weights, minlength=n) for weights in (None, count > 0, base))

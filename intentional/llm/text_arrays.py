@@ -24,6 +24,10 @@ _PLAIN = np.random.default_rng(20260109).integers(1, 2**63, 256, dtype=np.uint64
 _FOLDED = _PLAIN.copy()
 _FOLDED[65:91] = _PLAIN[97:123]
 
+#: Each byte, A-Z as a-z.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -94,6 +98,11 @@ def prefix_sums(values: np.ndarray) -> np.ndarray:
     return sums
 
 
+def in_words(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to a word."""
+    return ~_SPACE[data]
+
+
 def words(data: np.ndarray, offsets: np.ndarray, fold: bool) -> Words:
     """Words of the texts; `fold` takes A-Z as a-z in the hashes."""
     if data.size == 0:
