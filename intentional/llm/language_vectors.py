@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from intentional.llm import text_arrays as ta
 
 DIMENSIONS = 1024
+#: Letter sequences bound and added up at once.
+SEQUENCES = 4096
 UNKNOWN = "und"
 #: Languages whose profiles a task holds: one for each distinct label, so a label set is small by nature.
 MAX_LANGUAGES = 10_000
@@ -31,10 +33,10 @@ def _is_letter() -> np.ndarray:
     return np.array([chr(i).isalpha() for i in range(0x110000)])
 
 
-@lru_cache(4096)
+@lru_cache(1 << 15)
 def letter_vector(letter: int) -> np.ndarray:
     """The random vector of a letter, or of a word boundary (0)."""
-    return np.random.default_rng([7, letter]).integers(0, 2, DIMENSIONS).astype(np.float32) * 2 - 1
+    return np.random.default_rng([7, letter]).integers(0, 2, DIMENSIONS).astype(np.int8) * 2 - 1
 
 
 def bundles(texts: list[str]) -> np.ndarray:
@@ -54,11 +56,19 @@ def bundles(texts: list[str]) -> np.ndarray:
     kinds, of = np.unique(sequence, return_inverse=True)
     pair, count = np.unique(row[middle] * np.int64(max(kinds.size, 1)) + of, return_counts=True)
     vector = np.stack([letter_vector(int(x)) for x in letters])
-    bound = np.roll(vector, 2, 1)[kinds // (n * n)] * np.roll(vector, 1, 1)[kinds // n % n] * vector[kinds % n]
-    weight = np.zeros((len(texts), kinds.size), np.float32)
-    if kinds.size:
-        weight[pair // kinds.size, pair % kinds.size] = np.sqrt(count)
-    return weight @ bound
+    sums = np.zeros((len(texts), DIMENSIONS), np.float32)
+    of_text, kind = pair // max(kinds.size, 1), pair % max(kinds.size, 1)
+    by_kind = np.argsort(kind, kind="stable")
+    edges = np.searchsorted(kind[by_kind], np.arange(0, kinds.size + SEQUENCES, SEQUENCES))
+    for first, a, b in zip(range(0, kinds.size, SEQUENCES), edges[:-1], edges[1:]):
+        part, some = kinds[first : first + SEQUENCES], by_kind[a:b]
+        bound = np.roll(vector[part // (n * n)], 2, 1) * np.roll(vector[part // n % n], 1, 1) * vector[part % n]
+        # Only texts that hold one of these sequences get a row.
+        own, row = np.unique(of_text[some], return_inverse=True)
+        weight = np.zeros((own.size, part.size), np.float32)
+        weight[row, kind[some] - first] = np.sqrt(count[some])
+        sums[own] += weight @ bound.astype(np.float32)
+    return sums
 
 
 def _bundled(batch: pa.RecordBatch, text_col: str) -> Iterator[tuple[int, int, np.ndarray]]:
