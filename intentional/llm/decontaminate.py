@@ -30,6 +30,8 @@ ITEM_BLOCK = 8
 K1, B = 1.2, 0.75
 #: Bytes of benchmark text in one index; a larger benchmark is searched part by part.
 INDEX_BYTES = 16 << 20
+#: Bounds held at once, one for each passage and block of items.
+BOUNDS = 1 << 22
 MATCHES = "item_id long, bm25_share double, question_overlap double, answer_overlap double"
 
 
@@ -109,6 +111,20 @@ def build_index(rows: list[tuple[int, str]], threshold: float = THRESHOLD) -> In
     )
 
 
+def _possible(index: Index, passage: np.ndarray, term: np.ndarray, threshold: float) -> np.ndarray:
+    """Passages (ascending, with their terms) and blocks of items whose bound reaches the threshold, as passage times blocks plus block."""
+    n_blocks, found = index.floor.size, [np.zeros(0, np.int64)]
+    step = max(1, BOUNDS // n_blocks)
+    for first in range(int(passage.min(initial=0)), int(passage.max(initial=-1)) + 1, step):
+        own = slice(*np.searchsorted(passage, [first, first + step]))
+        sizes = index.first[term[own] + 1] - index.first[term[own]]
+        entry = np.arange(sizes.sum()) + np.repeat(index.first[term[own]] - (np.cumsum(sizes) - sizes), sizes)
+        cell = np.repeat(passage[own] - first, sizes) * np.int64(n_blocks) + index.blocks[entry]
+        bound = np.bincount(cell, index.bounds[entry], minlength=step * n_blocks).reshape(-1, n_blocks)
+        found.append(np.flatnonzero(bound + index.floor >= threshold - 1e-9) + first * n_blocks)
+    return np.concatenate(found)
+
+
 def search(index: Index, w: ta.Words, texts: int, threshold: float = THRESHOLD) -> list[tuple[int, int, float]]:
     """(text, item number, score) of the items that some passage of a text brings to the threshold.
 
@@ -128,12 +144,7 @@ def search(index: Index, w: ta.Words, texts: int, threshold: float = THRESHOLD)
     passage = np.concatenate([base[w.row[hit]] + piece[hit], base[w.row[hit]] + piece[hit] + 1])
     n = np.int64(index.terms.size)
     query = np.unique(passage * n + np.tile(at[hit], 2))
-    passage, term = query // n, query % n
-    sizes = index.first[term + 1] - index.first[term]
-    entry = np.arange(sizes.sum()) + np.repeat(index.first[term] - (np.cumsum(sizes) - sizes), sizes)
-    n_blocks = index.floor.size
-    bound = np.bincount(np.repeat(passage, sizes) * np.int64(n_blocks) + index.blocks[entry], index.bounds[entry], minlength=int(pieces.sum()) * n_blocks)
-    pair = np.flatnonzero(bound.reshape(-1, n_blocks) + index.floor >= threshold - 1e-9)
+    pair = _possible(index, query // n, query % n, threshold)
     found: dict[tuple[int, int], float] = {}
     terms_of: tuple[int, set[int]] = (-1, set())
     for p in pair.tolist():
@@ -169,7 +180,8 @@ def benchmark_matches(
     Returns `id_col`, `item_id`, `bm25_share` (best passage's score as a share of
     the item's own), `question_overlap` and `answer_overlap` (shares of their
     five-word shingles in the document).  An item matches if the document has at
-    least `overlap` of the shingles of question and answer together.  Null and empty
+    least `overlap` of the shingles of the question, of the answer and of both together;
+    one without an answer, of the question.  Null and empty
     texts and items match nothing; repeated document rows repeat their matches;
     of repeated item ids each distinct text counts.
     """
@@ -191,7 +203,7 @@ def benchmark_matches(
                     for row, i, score in search(index, w, last - first, threshold):
                         words, item = w.key[slice(*np.searchsorted(w.row, [row, row + 1]))], index.items[i]
                         shares = _overlap(item.question, words), _overlap(item.answer, words)
-                        if _overlap(item.whole, words) >= overlap:
+                        if min(shares) >= overlap and _overlap(item.whole, words) >= overlap:
                             rows.append((first + row, item.key, min(score, 1.0), *shares))
                 columns = list(zip(*rows, strict=True)) or [()] * 5
                 kinds = [pa.int64(), pa.float64(), pa.float64(), pa.float64()]
