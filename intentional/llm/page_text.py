@@ -168,7 +168,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
         if b.aside and b.article:
             continue
         total += len(b.text.split()) * weights["aside word" if b.aside else "word"]
-        total += sum(weights.get(t, weights["tag"]) for t in b.tags if t in BLOCK_TAGS) / 10
+        if not b.article:  # pictures and tables inside an article do not count against it
+            total += sum(weights.get(t, weights["tag"]) for t in b.tags if t in BLOCK_TAGS) / 10
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
@@ -206,10 +207,14 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
 
     White space inside a block is one space and blocks are joined by a line feed.
     Null and empty pages, and pages without content, give an empty text.  Weights
-    come from up to TRAIN_PAGES pages that have an article or main element.
+    come from about TRAIN_PAGES pages, chosen by a hash of their ids: those of them
+    that have an article or main element.
     """
     pages = pages.drop("text", "n_chars")
-    marked = pages.where(F.lower(html_col).rlike("<(article|main)[ >]")).orderBy(F.xxhash64(id_col), id_col).limit(TRAIN_PAGES)
+    # A bound on the hash of the id picks the sample where the pages are, without sorting them.
+    share = min(1.0, TRAIN_PAGES / max(1, pages.count()))
+    sample = pages.where(F.xxhash64(id_col) / 2.0**64 + 0.5 <= share)
+    marked = sample.where(F.lower(html_col).rlike("<(article|main)[ >]"))
     weights = learn_weights(marked, html_col)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
