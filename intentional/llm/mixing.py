@@ -22,7 +22,7 @@ MAX_PASSES = 4.0
 #: Tokens of a block of the schedule.
 BLOCK_TOKENS = 1 << 20
 #: Parts into which a source's pass is cut to find where its budget ends.
-CUTS = 1024
+CUTS = 1 << 16
 #: Sources whose weights the driver holds, one number each.
 MAX_SOURCES = 1_000_000
 
@@ -109,12 +109,13 @@ def mix_sources(
     by_source = Window.partitionBy("__source")
     before = F.coalesce(F.sum("n").over(by_source.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = parts.select("__source", "__part", before.alias("__before"), ((F.col("visits") - F.col("whole")) * F.sum("n").over(by_source)).alias("__quota"), "n")
-    ends = parts.select(F.col("__source").alias("__s"), F.col("__part").alias("__p"), "__before", "__quota", (F.col("__before") + F.col("n") > F.col("__quota")).alias("__cut"))
-    last = last.join(ends, F.col("__source").eqNullSafe(F.col("__s")) & (F.col("__part") == F.col("__p"))).where("__before < __quota")
+    # One part for each source at most: those before it are whole, those after it are left out.
+    ends = parts.where("__before < __quota and __before + n >= __quota").select(F.col("__source").alias("__s"), F.col("__part").alias("__end"), "__before", "__quota")
+    last = last.join(F.broadcast(ends), F.col("__source").eqNullSafe(F.col("__s")), "left").where("__end is null or __part <= __end")
     inside = Window.partitionBy("__source", "__part").orderBy("__key", id_col).rowsBetween(Window.unboundedPreceding, -1)
-    cut = last.where("__cut").withColumn("__sum", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).where("__before + __sum < __quota")
+    cut = last.where("__part = __end").withColumn("__sum", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).where("__before + __sum < __quota")
     columns = [*(F.col(f"`{c}`") for c in docs.columns), "source_weight", "pass", "__key"]
     chosen = visits.where(F.col("pass") + 1 <= F.col("__visits")).select(*columns)
-    chosen = chosen.unionAll(last.where("not __cut").select(*columns)).unionAll(cut.select(*columns))
+    chosen = chosen.unionAll(last.where("__end is null or __part < __end").select(*columns)).unionAll(cut.select(*columns))
     blocks = max(1, math.ceil(budget / BLOCK_TOKENS))
     return chosen.withColumn("block", F.pmod(_order(F.lit(seed + 1), "__key"), F.lit(blocks))).drop("__key")
