@@ -43,8 +43,8 @@ class Blocks:
         return rows.repartition(self.partitions, "block")
 
 
-def id_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Deal documents into ranges of ids with about `block_bytes` of text each.
+def id_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int | None = None) -> Blocks:
+    """Deal documents into ranges of ids with about `block_bytes` (BLOCK_BYTES unless given) of text each.
 
     Rows of equal id share a block and a smaller id never has a later block.
     A null id counts as smaller than any other.
@@ -54,10 +54,10 @@ def id_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BL
     n_bytes, low, high, cuts = docs.agg(
         F.sum(F.octet_length(text_col)), F.min(id_col), F.max(id_col), F.percentile_approx(id_col, shares, 10_000)
     ).first()
-    blocks = max(1, math.ceil((n_bytes or 0) / block_bytes))
+    blocks = max(1, math.ceil((n_bytes or 0) / (block_bytes or BLOCK_BYTES)))
     ranges = min(blocks, RANGES)
     cuts = sorted({cuts[i * RANGES // ranges - 1] for i in range(1, ranges)} - {low}) if cuts else []
-    partitions = max(1, math.ceil(blocks / 2))
+    partitions = 2 * blocks  # few partitions get more than one or two blocks
     block = _range_of(F.col(id_col), cuts, low or 0, high or 0, math.ceil(blocks / ranges))
     return Blocks(docs.withColumn(BLOCK, block).repartition(partitions, BLOCK), partitions, n_bytes or 0)
 
