@@ -3,16 +3,18 @@
 import hashlib
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from intentional.llm import blocks, fingerprints, page_text, ppm, shingle_join, toxicity
+from intentional.llm import blocks, fingerprints, page_text, ppm, shingle_join, text_arrays, toxicity
 from intentional.llm.components import connected
 from intentional.llm.decontaminate import benchmark_matches
 from intentional.llm.fingerprints import fingerprint_edits
-from intentional.llm.language_vectors import identify_languages
+from intentional.llm.language_vectors import bundles, identify_languages
 from intentional.llm.mixing import entropy, mix_sources, temperature_exponent, weights_for
 from intentional.llm.page_text import extract_main_text
 from intentional.llm.ppm import score_texts
@@ -148,14 +150,50 @@ def test_components_reach_the_smallest_node(spark):
     assert found == {i: 0 for i in range(1, 41)} | {101: 100}
 
 
+def byte_strings(texts, order):
+    data, offsets = text_arrays.text_bytes(pa.array(texts))
+    return ppm.strings(data, offsets, text_arrays.words(data, offsets, True), order)[0]
+
+
+def byte_pairs(codes):
+    return np.bincount((codes & np.uint64(0xFFFF)).astype(np.int64), minlength=1 << 16).reshape(256, 256)
+
+
+def test_byte_probabilities_match_plain_partial_matching():
+    texts, order = ["Abra  cadabra", "", "the theory\tof the thing", "a thick ether"], 4
+    follow = {}
+    for text in texts:
+        stream = b"\n" * order + b"".join(w + b" " for w in text.lower().encode().split()) + b"\n"
+        for i in range(order, len(stream)):
+            for k in range(order + 1):
+                seen = follow.setdefault(stream[i - k : i], {})
+                seen[stream[i]] = seen.get(stream[i], 0) + 1
+
+    def share(byte, context, excluded=frozenset()):
+        seen = {b: n for b, n in follow.get(context, {}).items() if b not in excluded}
+        shorter = lambda out: share(byte, context[1:], out) if context else 1 / (256 - len(out))
+        if not seen:
+            return shorter(excluded)
+        total = sum(seen.values())
+        return (seen[byte] - 0.5) / total if byte in seen else 0.5 * len(seen) / total * shorter(excluded | set(seen))
+
+    codes = byte_strings(texts, order)
+    asked = byte_strings(["the cab", "zebra ether", "éa"], order)
+    every, at = np.unique(np.append(codes, asked), return_inverse=True)
+    counts = np.bincount(at[: codes.size], minlength=every.size)
+    got = ppm.log_probabilities(every, counts, order, byte_pairs(codes))
+    want = [math.log10(share(int(c) & 255, (int(c) >> 8).to_bytes(order, "big"))) for c in every]
+    assert got == pytest.approx(want)
+
+
 def test_context_probabilities_sum_to_one():
-    codes, _ = ppm.strings([b"abra cadabra", b"the theory of the thing"], 3)
+    codes = byte_strings(["abra cadabra", "the theory of the thing"], 3)
     seen, counts = np.unique(codes, return_counts=True)
     contexts = np.append(np.unique(seen >> np.uint64(8)), np.uint64(0x7A7A7A))
     every = np.unique((contexts[:, None] << np.uint64(8)) | np.arange(256, dtype=np.uint64))
     total = np.zeros(every.size)
     total[np.searchsorted(every, seen)] = counts
-    shares = 10 ** ppm.log_probabilities(every, total, 3)
+    shares = 10 ** ppm.log_probabilities(every, total, 3, byte_pairs(codes))
     assert np.allclose(np.bincount(np.unique(every >> np.uint64(8), return_inverse=True)[1], shares), 1)
 
 
@@ -188,6 +226,32 @@ def test_fingerprints(docs):
     assert (fingerprints.decode(fingerprints.encode(a)) == a).all()
 
 
+def test_many_blocks_give_the_same_as_one(docs, monkeypatch):
+    def results():
+        return [by_id(remove_repeated_passages(docs, window=6), "text", "n_removed"),
+                by_id(remove_repeated_strings(docs, length=40), "kept_bytes", "n_removed", "n_spans"),
+                by_id(near_duplicate_groups(docs), "n_shingles", "component_id"),
+                by_id(score_texts(docs, F.col("doc_id") % 3 != 0).select("*", F.round("score", 3).alias("rounded")), "n_known", "train_tokens", "rounded"),
+                by_id(fingerprint_edits(docs), "edited_sha256", "fingerprint", "near_next")]
+
+    want = results()
+    n_bytes = sum(len((r[1] or "").encode()) for r in made_up_documents())
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", n_bytes / 300)
+    assert blocks.id_blocks(docs, "doc_id", "text").partitions == 600
+    assert results() == want
+
+
+def test_bundling_many_letters_takes_bounded_memory():
+    # Half a million random Chinese characters, made up for this test.
+    text = "".join(map(chr, np.random.default_rng(3).integers(0x4E00, 0x9FA5, 500_000)))
+    bundles(["warm up"])
+    tracemalloc.start()
+    sums = bundles([text, "short"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sums.any(axis=1).all() and peak < 500e6
+
+
 def test_languages(spark):
     # Two invented languages with letters of their own.
     pick = random.Random(2)
@@ -234,6 +298,14 @@ def test_asides_do_not_split_an_article():
     assert page_text.main_text(page, weights).split("\n") == ["A heading of some words", ("The body. " * 30).strip(), "The last words."]
 
 
+def test_pictures_and_empty_cells_stay_part_of_an_article():
+    weights = page_text.PRIOR | {"word": 3.0, "aside word": -3.0, "div": -5.0, "td": -5.0, "tr": -5.0}
+    gallery, table = "<div><img src=x></div>" * 10, f"<table>{'<tr><td></td></tr>' * 100}</table>"
+    for between in (gallery, table):
+        page = f"<body><article><h1>A short heading</h1>{between}<p>{'The body. ' * 30}</p>{between}<p>Last words.</p></article></body>"
+        assert page_text.main_text(page, weights).split("\n") == ["A short heading", ("The body. " * 30).strip(), "Last words."]
+
+
 def test_names_do_not_remove_headings_or_the_whole_page():
     section = "<h2 id='related-work'>Related work</h2><p id=search>One two three.</p><h2><span id='Comments'>Comments</span></h2><p>Four five six.</p>"
     want = "Related work\nOne two three.\nComments\nFour five six."
@@ -245,7 +317,7 @@ def test_names_do_not_remove_headings_or_the_whole_page():
 
 def test_benchmark_matches(spark):
     item = "Which river crosses the old made up town of Verra near the mill? The Orlo crosses it."
-    rows = [(1, f"{'filler words here ' * 90}{item} {'more text ' * 40}"), (2, "The river crosses the town."), (3, None), (4, ""), (5, item.upper())]
+    rows = [(1, f"{'filler words here ' * 90}{item} {'more text ' * 40}"), (2, "The river crosses the town."), (3, None), (4, ""), (5, item.upper()), (6, item.replace("The Orlo crosses it", "It is the Tessen"))]
     bench = spark.createDataFrame([(7, item), (8, None), (9, ""), (7, item)], "item_id long, text string")
     got = benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
     assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 7), (5, 7)]
