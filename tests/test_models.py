@@ -13,7 +13,7 @@ from intentional.functions.text import NUM_FEATURES, FeatureSettings, add_featur
 from intentional.operators import metrics
 from intentional.operators.model_store import NotAModelFolder
 from intentional.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
-from intentional.operators.svm import OneVsRestSvm, fit_one_vs_rest_svm
+from intentional.operators.svm import OneVsRestSvm, binary_svm, fit_one_vs_rest_svm
 from intentional.plans import holdout, model_jobs
 
 # Two made-up calendar requests per intent class 0..5.
@@ -25,7 +25,7 @@ LABELLED = [
     ("list upcoming events", 4.0), ("show upcoming events please", 4.0),
     ("delete the reminder", 5.0), ("please delete the call", 5.0),
 ]
-REQUESTS = [("move my schedule", 2.0), ("delete the event", 5.0), ("what is on my schedule", 3.0)]
+REQUESTS = [("move my lunch", 2.0), ("delete the invite", 5.0), ("what is on tonight", 3.0)]
 
 
 def _nb_small(spark, relabel=None):
@@ -192,10 +192,25 @@ def test_svm_labels_requests(spark, scratch_dir):
     assert again == got
 
 
+def test_binary_svm_matches_the_solver_own_predictions(spark):
+    from pyspark.ml.classification import LinearSVC
+
+    rows = holdout.quality_corpus(*(spark.read.parquet(f"{data_dir('sf0.001')}/{t}.parquet") for t in ("documents", "labels")))
+    train, test = rows.where(~F.col("is_test")).coalesce(1), rows.where(F.col("is_test"))
+    got = {r["doc_id"]: r["prediction"] for r in binary_svm(train, max_iter=30).predict(test, ["doc_id"], "message").collect()}
+    solver = LinearSVC(maxIter=30, regParam=0.1).fit(add_features(train, "message"))
+    want = {r["doc_id"]: r["prediction"] for r in solver.transform(add_features(test, "message")).collect()}
+    assert got == want
+    report = model_jobs.binary_svm_quality(spark, data_dir("sf0.001")).first()
+    labels = {r["doc_id"]: r["label"] for r in test.collect()}
+    assert report["n_test"] == len(want)
+    assert report["accuracy"] == pytest.approx(sum(labels[i] == p for i, p in want.items()) / len(want), abs=0.06)
+
+
 def test_svm_label_gap(spark):
     rows = [(m, 7.0 if l == 5.0 else l) for m, l in LABELLED]
     model = fit_one_vs_rest_svm(spark.createDataFrame(rows, "message string, label double"), max_iter=10)
-    req = spark.createDataFrame([(1, "delete the event")], "id int, message string")
+    req = spark.createDataFrame([(1, "delete the invite")], "id int, message string")
     assert model.predict(req, ["id"], "message").first()["prediction"] == 7.0
 
 

@@ -103,3 +103,10 @@ def test_replayed_batch_ignores_a_stopped_attempt(spark, scratch_dir):
     for _ in range(2):
         req_stream._write_batch_once(rows, 0, scratch_dir)
     assert sorted(r.request_id for r in req_stream.read_labels(spark, scratch_dir).collect()) == [1, 2]
+
+
+def test_results_of_a_stream_without_batches_are_empty(spark, scratch_dir):
+    from intentional.streaming import requests as request_stream
+
+    assert request_stream.read_labels(spark, f"{scratch_dir}/none").columns == ["request_id", "prediction", "intent", "probability"]
+    assert request_stream.read_window_counts(spark, f"{scratch_dir}/none").collect() == []
