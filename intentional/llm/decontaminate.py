@@ -1,11 +1,13 @@
 """Benchmark items that training texts contain, found through a BM25 index of the items.
 
 The index holds each item term's share of the item's own BM25 score, so a
-passage with the whole item scores 1.  Every training passage is a query.  Terms
-that could not reach the threshold together in any item are skipped at first
-(they make up the floor of each block of items); the others bring the largest
-share that they have in each block, and a block whose bound stays below the
-threshold is never scored.  Items that pass are verified on the text.
+passage with the whole item scores 1.  Every training passage is a query of a
+block-max WAND search: a cursor runs along the list of each of its terms, and
+only items that the lists' largest shares, then those of the lists' current
+blocks, can bring to the threshold are scored.  Terms that could not reach half
+the threshold together in any item have no lists; what they may add is the item's
+floor.  All passages of a slice of text move their cursors at the same time.
+Items that pass are verified on the text.
 """
 
 from __future__ import annotations
@@ -26,12 +28,11 @@ from intentional.llm import text_arrays as ta
 THRESHOLD = 0.6
 OVERLAP = 0.8
 SHINGLE = 5
-ITEM_BLOCK = 8
+#: Entries of a term's list that share one largest share.
+LIST_BLOCK = 64
 K1, B = 1.2, 0.75
 #: Bytes of benchmark text in one index; a larger benchmark is searched part by part.
 INDEX_BYTES = 16 << 20
-#: Bounds held at once, one for each passage and block of items.
-BOUNDS = 1 << 22
 MATCHES = "item_id long, bm25_share double, question_overlap double, answer_overlap double"
 
 
@@ -39,7 +40,8 @@ class Item(NamedTuple):
     """One benchmark item: id, terms with their shares of the score, shingles of all of it, its question and its answer."""
 
     key: int
-    shares: dict[int, float]
+    terms: np.ndarray
+    shares: np.ndarray
     whole: np.ndarray
     question: np.ndarray
     answer: np.ndarray
@@ -47,13 +49,23 @@ class Item(NamedTuple):
 
 
 class Index(NamedTuple):
-    """Items in blocks, the terms that bound a block's score, and the passage length."""
+    """Items, and for each of `terms` a list of the items that hold it.
+
+    The lists stand one after the other from entry `first`.  Each ends with the
+    number of items, an entry without a share, and so does one more, empty list.
+    """
 
     items: list[Item]
     terms: np.ndarray
     first: np.ndarray
-    blocks: np.ndarray
-    bounds: np.ndarray
+    item: np.ndarray
+    share: np.ndarray
+    #: List of each entry, the largest share in that list and in the entry's block, and the block's last item.
+    of: np.ndarray
+    top: np.ndarray
+    block_top: np.ndarray
+    block_end: np.ndarray
+    #: Most that terms without a list add to an item's score.
     floor: np.ndarray
     stride: int
 
@@ -85,44 +97,85 @@ def build_index(rows: list[tuple[int, str]], threshold: float = THRESHOLD) -> In
         idf = np.array([np.log1p((len(texts) - df[int(t)] + 0.5) / (df[int(t)] + 0.5)) for t in terms])
         value = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * words.size / average))
         question, answer = (_shingles(_words(part).key) for part in split_item(text))
-        items.append(Item(key, dict(zip(terms.tolist(), (value / value.sum()).tolist(), strict=True)), _shingles(words), question, answer, words.size))
-    # The most frequent terms stay out of the lists while no item could pass on them alone.
-    skipped, floor = set(), np.zeros(len(items))
-    holders: dict[int, list[int]] = {}
-    for i, item in enumerate(items):
-        for t in item.shares:
-            holders.setdefault(t, []).append(i)
-    for t in sorted(df, key=lambda t: (-df[t], t)):
-        raised = floor[holders[t]] + [items[i].shares[t] for i in holders[t]]
-        if raised.max() >= threshold / 2:
+        items.append(Item(key, terms, value / value.sum(), _shingles(words), question, answer, words.size))
+    none = np.zeros(0)
+    holder = np.repeat(np.arange(len(items)), [i.terms.size for i in items])
+    terms, of = np.unique(np.concatenate([none.astype(np.uint64), *(i.terms for i in items)]), return_inverse=True)
+    share = np.concatenate([none, *(i.shares for i in items)])
+    order = np.lexsort((holder, of))
+    first = np.append(0, np.cumsum(np.bincount(of, minlength=terms.size)))
+    # The most frequent terms get no list while no item could pass on them alone.
+    floor, listed = np.zeros(len(items)), np.ones(terms.size, bool)
+    for t in np.argsort(first[:-1] - first[1:], kind="stable"):
+        own = order[first[t] : first[t + 1]]
+        if (floor[holder[own]] + share[own]).max() >= threshold / 2:
             break
-        floor[holders[t]] = raised
-        skipped.add(t)
-    best: dict[tuple[int, int], float] = {}
-    for i, item in enumerate(items):
-        for t, share in item.shares.items():
-            if t not in skipped:
-                best[t, i // ITEM_BLOCK] = max(share, best.get((t, i // ITEM_BLOCK), 0.0))
-    lists = sorted(best)
-    terms, first = np.unique(np.array([t for t, _ in lists], np.uint64), return_index=True)
+        floor[holder[own]] += share[own]
+        listed[t] = False
+    entries = order[listed[of[order]]]
+    lists = np.cumsum(listed) - 1
+    n_lists = int(listed.sum())
+    of = np.concatenate([lists[of[entries]], np.arange(n_lists + 1)])
+    item = np.concatenate([holder[entries], np.full(n_lists + 1, len(items))])
+    share = np.concatenate([share[entries], np.zeros(n_lists + 1)])
+    order = np.lexsort((item, of))
+    of, item, share = of[order], item[order], share[order]
+    first = np.searchsorted(of, np.arange(n_lists + 1))
+    begin = np.flatnonzero((np.arange(of.size) - first[of]) % LIST_BLOCK == 0)
+    sizes = np.diff(np.append(begin, of.size))
     return Index(
-        items, terms, np.append(first, len(lists)), np.array([b for _, b in lists], np.int64), np.array([best[x] for x in lists]),
-        np.array([floor[i : i + ITEM_BLOCK].max() for i in range(0, len(items), ITEM_BLOCK)]), max((i.words for i in items), default=1),
+        items, terms[listed], first, item, share, of, np.maximum.reduceat(share, first)[of] * (item < len(items)),
+        np.repeat(np.maximum.reduceat(share, begin), sizes), np.repeat(item[begin + sizes - 1], sizes), floor,
+        max((i.words for i in items), default=1),
     )
 
 
-def _possible(index: Index, passage: np.ndarray, term: np.ndarray, threshold: float) -> np.ndarray:
-    """Passages (ascending, with their terms) and blocks of items whose bound reaches the threshold, as passage times blocks plus block."""
-    n_blocks, found = index.floor.size, [np.zeros(0, np.int64)]
-    step = max(1, BOUNDS // n_blocks)
-    for first in range(int(passage.min(initial=0)), int(passage.max(initial=-1)) + 1, step):
-        own = slice(*np.searchsorted(passage, [first, first + step]))
-        sizes = index.first[term[own] + 1] - index.first[term[own]]
-        entry = np.arange(sizes.sum()) + np.repeat(index.first[term[own]] - (np.cumsum(sizes) - sizes), sizes)
-        cell = np.repeat(passage[own] - first, sizes) * np.int64(n_blocks) + index.blocks[entry]
-        bound = np.bincount(cell, index.bounds[entry], minlength=step * n_blocks).reshape(-1, n_blocks)
-        found.append(np.flatnonzero(bound + index.floor >= threshold - 1e-9) + first * n_blocks)
-    return np.concatenate(found)
+def _pivots(index: Index, cursors: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of `cursors` (one for each passage, with the first entries of its terms' lists) and items that may reach the threshold together."""
+    n = index.floor.size
+    # Entries ascend by list, then item, so one search moves any number of cursors to the next item from a given one.
+    places = index.of * np.int64(n + 1) + index.item
+    need = threshold - index.floor.max() - 1e-9
+    row = np.arange(cursors.shape[0])
+    while row.size:
+        order = np.argsort(index.item[cursors], axis=1)
+        cursors = np.take_along_axis(cursors, order, 1)
+        enough = np.cumsum(index.top[cursors], axis=1) >= need
+        alive = enough[:, -1]
+        row, cursors, enough = row[alive], cursors[alive], enough[alive]
+        at = index.item[cursors]
+        pivot = at[np.arange(row.size), enough.argmax(1)]
+        behind = at <= pivot[:, None]
+        r, _ = np.nonzero(behind)
+        lists = index.of[cursors[behind]] * np.int64(n + 1)
+        entry = np.searchsorted(places, lists + pivot[r])
+        bound = np.bincount(r, index.block_top[entry], minlength=row.size) + index.floor.max()
+        score = np.bincount(r, index.share[entry] * (index.item[entry] == pivot[r]), minlength=row.size) + index.floor[pivot]
+        hit = score >= threshold - 1e-9
+        yield row[hit], pivot[hit]
+        # No item before the end of these blocks, or before the next list's item, can pass if the blocks' bound is too low.
+        after = np.where(behind, n, at).min(1)
+        end = np.full(row.size, n)
+        np.minimum.at(end, r, index.block_end[entry] + 1)
+        target = np.where(bound >= threshold - 1e-9, pivot + 1, np.maximum(np.minimum(end, after), pivot + 1))
+        cursors[behind] = np.searchsorted(places, lists + np.minimum(target, n)[r])
+
+
+def _possible(index: Index, passage: np.ndarray, term: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Pairs of a passage (ascending, each with its terms) and an item that may reach the threshold."""
+    names, begin, sizes = np.unique(passage, return_index=True, return_counts=True)
+    found = []
+    # Passages with about as many terms form one table, so that padding at most doubles it.
+    width = np.ceil(np.log2(sizes)).astype(np.int64)
+    for w in np.unique(width):
+        own = np.flatnonzero(width == w)
+        column = np.arange(1 << int(w))
+        filled = column < sizes[own][:, None]
+        cursors = np.full(filled.shape, index.item.size - 1)
+        cursors[filled] = index.first[term[(begin[own][:, None] + column)[filled]]]
+        for row, item in _pivots(index, cursors, threshold):
+            found += zip(names[own[row]].tolist(), item.tolist(), strict=True)
+    return sorted(found)
 
 
 def search(index: Index, w: ta.Words, texts: int, threshold: float = THRESHOLD) -> list[tuple[int, int, float]]:
@@ -144,20 +197,15 @@ def search(index: Index, w: ta.Words, texts: int, threshold: float = THRESHOLD)
     passage = np.concatenate([base[w.row[hit]] + piece[hit], base[w.row[hit]] + piece[hit] + 1])
     n = np.int64(index.terms.size)
     query = np.unique(passage * n + np.tile(at[hit], 2))
-    pair = _possible(index, query // n, query % n, threshold)
     found: dict[tuple[int, int], float] = {}
-    terms_of: tuple[int, set[int]] = (-1, set())
-    for p in pair.tolist():
-        number, block = divmod(p, index.floor.size)
+    for number, i in _possible(index, query // n, query % n, threshold):
         row = int(np.searchsorted(base, number, "right")) - 1
-        if terms_of[0] != number:
-            a = int(begin[row]) + (number - int(base[row]) - 1) * index.stride
-            b = int(begin[row + 1]) if row + 1 < texts else w.key.size
-            terms_of = number, set(w.key[max(a, int(begin[row])) : min(a + 2 * index.stride, b)].tolist())
-        for i in range(block * ITEM_BLOCK, min((block + 1) * ITEM_BLOCK, len(index.items))):
-            score = sum(share for t, share in index.items[i].shares.items() if t in terms_of[1])
-            if score >= threshold - 1e-9:
-                found[row, i] = max(score, found.get((row, i), 0.0))
+        a = int(begin[row]) + (number - int(base[row]) - 1) * index.stride
+        b = int(begin[row + 1]) if row + 1 < texts else w.key.size
+        words = w.key[max(a, int(begin[row])) : min(a + 2 * index.stride, b)]
+        score = float(index.items[i].shares[np.isin(index.items[i].terms, words)].sum())
+        if score >= threshold - 1e-9:
+            found[row, i] = max(score, found.get((row, i), 0.0))
     return [(row, i, score) for (row, i), score in sorted(found.items())]
 
 

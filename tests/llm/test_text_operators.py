@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from intentional.llm import blocks, fingerprints, page_text, ppm, shingle_join, text_arrays, toxicity
+from intentional.llm import blocks, decontaminate, fingerprints, page_text, ppm, shingle_join, text_arrays, toxicity
 from intentional.llm.components import connected
 from intentional.llm.decontaminate import benchmark_matches
 from intentional.llm.fingerprints import fingerprint_edits
@@ -324,6 +324,32 @@ def test_benchmark_matches(spark):
     assert not benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), bench.limit(0)).count()
 
 
+@pytest.mark.parametrize("block", [1, 3, 64])
+def test_index_search_equals_a_full_search(monkeypatch, block):
+    monkeypatch.setattr(decontaminate, "LIST_BLOCK", block)
+    rng = np.random.default_rng(block)
+
+    def words(n):  # made-up words, the first ones frequent
+        return [f"w{int(x)}" for x in np.minimum(rng.zipf(1.3, n), 300)]
+
+    items = [(i, " ".join(words(int(rng.integers(1, 25))))) for i in range(120)]
+    texts = ["", "w1"] + [" ".join(words(30) + (items[i][1].split()[: int(rng.integers(1, 25))] if i % 3 else []) + words(40)) for i in range(100)]
+    index = decontaminate.build_index(items)
+    data, offsets = text_arrays.text_bytes(pa.array(texts))
+    w = text_arrays.words(data, offsets, fold=True)
+    want = {}
+    for row in range(len(texts)):
+        own = w.key[w.row == row]
+        for start in range(-index.stride, own.size, index.stride):
+            passage = own[max(start, 0) : start + 2 * index.stride]
+            for i, item in enumerate(index.items):
+                score = item.shares[np.isin(item.terms, passage)].sum()
+                if score >= decontaminate.THRESHOLD:
+                    want[row, i] = max(score, want.get((row, i), 0))
+    got = {(row, i): score for row, i, score in decontaminate.search(index, w, len(texts))}
+    assert len(want) > 100 and got == pytest.approx(want)
+
+
 def test_mixing(spark):
     shares = [0.9, 0.08, 0.02]
     exponent = temperature_exponent(shares, target=0.8, passes=100)
