@@ -2,9 +2,10 @@
 
 The index holds each item term's share of the item's own BM25 score, so a
 passage with the whole item scores 1.  Every training passage is a query of a
-block-max WAND search: a cursor runs along the list of each of its terms, and
-only items that the lists' largest shares, then those of the lists' current
-blocks, can bring to the threshold are scored.  Terms that could not reach half
+block-max WAND search: a cursor runs along the list of each of its terms to the
+next item that the lists' largest shares could bring to the threshold, and the
+block of items around it is scored only if the largest shares within the block
+could do so too.  Terms that could not reach half
 the threshold together in any item have no lists; what they may add is the item's
 floor.  All passages of a slice of text move their cursors at the same time.
 Items that pass are verified on the text.
@@ -28,8 +29,8 @@ from intentional.llm import text_arrays as ta
 THRESHOLD = 0.6
 OVERLAP = 0.8
 SHINGLE = 5
-#: Entries of a term's list that share one largest share.
-LIST_BLOCK = 64
+#: Items that are scored or passed over together.
+ITEM_BLOCK = 256
 K1, B = 1.2, 0.75
 #: Bytes of benchmark text in one index; a larger benchmark is searched part by part.
 INDEX_BYTES = 16 << 20
@@ -60,12 +61,11 @@ class Index(NamedTuple):
     first: np.ndarray
     item: np.ndarray
     share: np.ndarray
-    #: List of each entry, the largest share in that list and in the entry's block, and the block's last item.
+    #: List of each entry, and the largest share in that list and in its part for the entry's block of items.
     of: np.ndarray
     top: np.ndarray
     block_top: np.ndarray
-    block_end: np.ndarray
-    #: Most that terms without a list add to an item's score.
+    #: Most that terms without a list add to an item's score, one row for each block of items.
     floor: np.ndarray
     stride: int
 
@@ -121,44 +121,47 @@ def build_index(rows: list[tuple[int, str]], threshold: float = THRESHOLD) -> In
     order = np.lexsort((item, of))
     of, item, share = of[order], item[order], share[order]
     first = np.searchsorted(of, np.arange(n_lists + 1))
-    begin = np.flatnonzero((np.arange(of.size) - first[of]) % LIST_BLOCK == 0)
-    sizes = np.diff(np.append(begin, of.size))
+    begin = np.flatnonzero(np.append(True, (np.diff(of) > 0) | (np.diff(item // ITEM_BLOCK) > 0)))
     return Index(
         items, terms[listed], first, item, share, of, np.maximum.reduceat(share, first)[of] * (item < len(items)),
-        np.repeat(np.maximum.reduceat(share, begin), sizes), np.repeat(item[begin + sizes - 1], sizes), floor,
+        np.repeat(np.maximum.reduceat(share, begin), np.diff(np.append(begin, of.size))),
+        np.append(floor, np.zeros(-len(items) % ITEM_BLOCK)).reshape(-1, ITEM_BLOCK),
         max((i.words for i in items), default=1),
     )
 
 
 def _pivots(index: Index, cursors: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of `cursors` (one for each passage, with the first entries of its terms' lists) and items that may reach the threshold together."""
-    n = index.floor.size
+    n = len(index.items)
     # Entries ascend by list, then item, so one search moves any number of cursors to the next item from a given one.
     places = index.of * np.int64(n + 1) + index.item
-    need = threshold - index.floor.max() - 1e-9
+    block_floor = index.floor.max(1)
+    need = threshold - block_floor.max() - 1e-9
     row = np.arange(cursors.shape[0])
     while row.size:
-        order = np.argsort(index.item[cursors], axis=1)
-        cursors = np.take_along_axis(cursors, order, 1)
+        cursors = np.take_along_axis(cursors, np.argsort(index.item[cursors], axis=1), 1)
         enough = np.cumsum(index.top[cursors], axis=1) >= need
         alive = enough[:, -1]
         row, cursors, enough = row[alive], cursors[alive], enough[alive]
         at = index.item[cursors]
         pivot = at[np.arange(row.size), enough.argmax(1)]
-        behind = at <= pivot[:, None]
-        r, _ = np.nonzero(behind)
-        lists = index.of[cursors[behind]] * np.int64(n + 1)
-        entry = np.searchsorted(places, lists + pivot[r])
-        bound = np.bincount(r, index.block_top[entry], minlength=row.size) + index.floor.max()
-        score = np.bincount(r, index.share[entry] * (index.item[entry] == pivot[r]), minlength=row.size) + index.floor[pivot]
-        hit = score >= threshold - 1e-9
-        yield row[hit], pivot[hit]
-        # No item before the end of these blocks, or before the next list's item, can pass if the blocks' bound is too low.
-        after = np.where(behind, n, at).min(1)
-        end = np.full(row.size, n)
-        np.minimum.at(end, r, index.block_end[entry] + 1)
-        target = np.where(bound >= threshold - 1e-9, pivot + 1, np.maximum(np.minimum(end, after), pivot + 1))
-        cursors[behind] = np.searchsorted(places, lists + np.minimum(target, n)[r])
+        block = pivot // ITEM_BLOCK
+        end = np.minimum((block + 1) * ITEM_BLOCK, n)
+        near = at < end[:, None]
+        r, _ = np.nonzero(near)
+        lists = index.of[cursors[near]] * np.int64(n + 1)
+        entry, after = np.searchsorted(places, lists + pivot[r]), np.searchsorted(places, lists + end[r])
+        cursors[near] = after
+        bound = np.bincount(r, index.block_top[entry] * (entry < after), minlength=row.size) + block_floor[block]
+        scored = bound >= threshold - 1e-9
+        slot = np.cumsum(scored) - 1
+        own = scored[r]
+        sizes = (after - entry)[own]
+        entries = np.arange(sizes.sum()) + np.repeat(entry[own] - (np.cumsum(sizes) - sizes), sizes)
+        cell = np.repeat(slot[r[own]] * ITEM_BLOCK, sizes) + index.item[entries] % ITEM_BLOCK
+        score = np.bincount(cell, index.share[entries], minlength=int(scored.sum()) * ITEM_BLOCK).reshape(-1, ITEM_BLOCK)
+        passage, item = np.nonzero(score + index.floor[block[scored]] >= threshold - 1e-9)
+        yield row[scored][passage], block[scored][passage] * ITEM_BLOCK + item
 
 
 def _possible(index: Index, passage: np.ndarray, term: np.ndarray, threshold: float) -> list[tuple[int, int]]:

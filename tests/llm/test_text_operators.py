@@ -326,7 +326,7 @@ def test_benchmark_matches(spark):
 
 @pytest.mark.parametrize("block", [1, 3, 64])
 def test_index_search_equals_a_full_search(monkeypatch, block):
-    monkeypatch.setattr(decontaminate, "LIST_BLOCK", block)
+    monkeypatch.setattr(decontaminate, "ITEM_BLOCK", block)
     rng = np.random.default_rng(block)
 
     def words(n):  # made-up words, the first ones frequent
