@@ -110,3 +110,18 @@ def test_results_of_a_stream_without_batches_are_empty(spark, scratch_dir):
 
     assert request_stream.read_labels(spark, f"{scratch_dir}/none").columns == ["request_id", "prediction", "intent", "probability"]
     assert request_stream.read_window_counts(spark, f"{scratch_dir}/none").collect() == []
+
+
+def test_requests_behind_the_watermark_are_found(spark, scratch_dir):
+    # A feed made up for the test: request 3 lands nine days late, twice; request 1 is delivered again.
+    for number, arrival in enumerate([[(1, 10)], [(2, 11), (1, 10)], [(3, 1), (3, 1), (4, 11)]]):
+        rows = spark.createDataFrame(arrival, "request_id long, day int").select(
+            "request_id", F.lit(0).cast("long").alias("session_id"), F.lit(0).cast("long").alias("workspace_id"), F.lit("web").alias("channel"),
+            F.lit("hello").alias("value"), *[F.make_timestamp_ntz(F.lit(2026), F.lit(3), "day", F.lit(0), F.lit(0), F.lit(0)).alias(c)
+                                             for c in ("received_at", "ingested_at")])
+        rows.coalesce(1).write.parquet(f"{scratch_dir}/landing/arrival={number}")
+        req_stream.dedupe_requests(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    out = spark.read.parquet(f"{scratch_dir}/out")
+    assert sorted(r.request_id for r in out.collect()) == [1, 2, 4]
+    missed = req_stream.missed_requests(spark, f"{scratch_dir}/landing", out).collect()
+    assert [(r.request_id, r.ingested_at.day) for r in missed] == [(3, 1)]
