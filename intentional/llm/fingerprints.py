@@ -3,20 +3,19 @@
 A sketch keeps the K smallest distinct 48-bit hashes of a text's five-word
 shingles, written as base64.  Sketches of parts merge into the sketch of the
 whole, and estimate resemblance, containment and the number of distinct shingles.
+`fingerprint` and `likeness` apply them to columns, a batch of rows at a time.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from intentional.llm import text_arrays as ta
-from intentional.llm.blocks import BLOCK, id_blocks
 
 K = 128
 SHINGLE = 5
@@ -96,49 +95,17 @@ def shingles(w: ta.Words, texts: int, length: int = SHINGLE) -> tuple[np.ndarray
     return rows[order], keys[order]
 
 
-def _followers(frame: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """For each block, the first text of the next block that has rows; of the first one after the last."""
-    heads = frame.groupBy(BLOCK).agg(F.min(F.struct(id_col, text_col)).alias("head"))
-    numbers = frame.select(BLOCK).distinct()
-    order = Window.orderBy(BLOCK)
-    first = numbers.agg(F.min(BLOCK)).scalar()
-    numbers = numbers.select(F.col(BLOCK).alias("block"), F.coalesce(F.lead(BLOCK).over(order), first).alias("follower"))
-    return numbers.join(heads, F.col("follower") == F.col(BLOCK)).select("block", F.col(f"head.`{text_col}`").alias("follower_text"))
+@F.arrow_udf(T.StringType())
+def fingerprint(texts: pa.Array) -> pa.Array:
+    """The sketch of each text as a column; null and empty texts have an empty one."""
+    return pa.array([encode(s) for s in sketches(texts)], pa.string())
 
 
-def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = K) -> DataFrame:
-    """Fingerprint each text and an edited one, and compare both with the next document.
+@F.arrow_udf(T.DoubleType())
+def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Estimated Jaccard similarity of two texts from their `fingerprint` columns, exact for texts of few shingles.
 
-    The edited text has its last quarter of characters replaced by the first as
-    many of the next document by id (the first document after the last).  Rows of
-    equal id follow each other by text, null first.  Returns `id_col`, `n_chars`,
-    `edited_sha256`, `fingerprint`, `edited_fingerprint`, `near_edited`
-    and `near_next`.  Null and empty texts have an empty fingerprint, which is
-    like other empty ones only.
+    An empty fingerprint is like other empty ones only; null if either is null.
     """
-    blocks = id_blocks(docs.select(id_col, text_col), id_col, text_col)
-
-    def compare(table: pa.Table, after: pa.Table) -> pa.Table:
-        table = table.sort_by([(id_col, "ascending"), (text_col, "ascending")])
-        ids, texts = table[id_col].to_pylist(), [t or "" for t in table[text_col].to_pylist()]
-        nulls = [i for i, x in enumerate(ids) if x is None]
-        turn = nulls + [i for i, x in enumerate(ids) if x is not None]
-        ids, texts = [ids[i] for i in turn], [texts[i] for i in turn]
-        follower = [*texts[1:], after["follower_text"][0].as_py() or ""]
-        edited = [t[: len(t) - len(t) // 4] + f[: len(t) // 4] for t, f in zip(texts, follower, strict=True)]
-        own = sketches(pa.array([*texts, follower[-1]], pa.large_string()), k)
-        new = sketches(pa.array(edited, pa.large_string()), k)
-        columns = {
-            id_col: pa.array(ids, pa.int64()),
-            "n_chars": pa.array([len(t) for t in texts], pa.int64()),
-            "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited],
-            "fingerprint": [encode(s) for s in own[:-1]],
-            "edited_fingerprint": [encode(s) for s in new],
-            "near_edited": [resemblance(a, b, k) for a, b in zip(own[:-1], new, strict=True)],
-            "near_next": [resemblance(a, b, k) for a, b in zip(own[:-1], own[1:], strict=True)],
-        }
-        return pa.table(columns)
-
-    sides = blocks.frame.groupBy(BLOCK).cogroup(blocks.meet(_followers(blocks.frame, id_col, text_col)).groupBy("block"))
-    types = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return sides.applyInArrow(compare, f"`{id_col}` long, {types}")
+    pairs = zip(a.to_pylist(), b.to_pylist(), strict=True)
+    return pa.array([None if x is None or y is None else resemblance(decode(x), decode(y)) for x, y in pairs], pa.float64())

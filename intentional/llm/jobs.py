@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentional.llm.decontaminate import benchmark_matches
-from intentional.llm.fingerprints import fingerprint_edits
 from intentional.llm.language_vectors import identify_languages
 from intentional.llm.mixing import mix_sources
 from intentional.llm.nearest_vectors import nearest_vectors
@@ -82,11 +81,6 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(_documents(spark, tables_dir, "source")).drop("text")
 
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every text and of an edited one, and their likeness to each other and to the next text's."""
-    return fingerprint_edits(_documents(spark, tables_dir))
-
-
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return nearest_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)

@@ -1,6 +1,5 @@
 """Text operators against plain versions on small made-up documents, odd rows included."""
 
-import hashlib
 import math
 import random
 import tracemalloc
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from intentional.llm import blocks, decontaminate, fingerprints, page_text, ppm, shingle_join, text_arrays, toxicity
 from intentional.llm.components import connected
 from intentional.llm.decontaminate import benchmark_matches
-from intentional.llm.fingerprints import fingerprint_edits
+from intentional.llm.fingerprints import fingerprint, likeness
 from intentional.llm.language_vectors import bundles, identify_languages
 from intentional.llm.mixing import entropy, mix_sources, temperature_exponent, weights_for
 from intentional.llm.page_text import extract_main_text
@@ -212,13 +211,17 @@ def test_base_score_and_counts(docs):
 
 
 def test_fingerprints(docs):
-    rows = sorted(((-1 if r[0] is None else r[0], r[1] or "") for r in made_up_documents()))
-    got = by_id(fingerprint_edits(docs), "n_chars", "edited_sha256")
-    want = []
-    for (i, text), (_, after) in zip(rows, rows[1:] + rows[:1], strict=True):
-        n = len(text) // 4
-        want.append((None if i < 0 else i, len(text), hashlib.sha256((text[: len(text) - n] + after[:n]).encode()).hexdigest()))
-    assert got == sorted(want, key=str)
+    def plain(text):
+        words = (text or "").encode().lower().split()
+        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+    texts = docs.select("text", fingerprint("text").alias("own"))
+    pairs = texts.crossJoin(texts.where("text is null or length(text) > 150").limit(12).toDF("other", "others"))
+    for r in pairs.select("*", likeness("own", "others").alias("near")).collect():
+        x, y = plain(r.text), plain(r.other)
+        # Exact as long as the sketch holds both sets whole.
+        assert r.near == pytest.approx(len(x & y) / len(x | y) if x | y else 1.0, abs=1e-9 if len(x | y) <= fingerprints.K else 0.12)
+        assert (r.own == r.others) == (x == y)
     a, b = (np.sort(np.random.default_rng(1).choice(2**40, 4000, replace=False).astype(np.uint64))[s] for s in (slice(0, None, 2), slice(0, None, 4)))
     small = [x[:128] for x in (a, b)]
     assert fingerprints.resemblance(*small) == pytest.approx(0.5, abs=0.15)
@@ -231,8 +234,7 @@ def test_many_blocks_give_the_same_as_one(docs, monkeypatch):
         return [by_id(remove_repeated_passages(docs, window=6), "text", "n_removed"),
                 by_id(remove_repeated_strings(docs, length=40), "kept_bytes", "n_removed", "n_spans"),
                 by_id(near_duplicate_groups(docs), "n_shingles", "component_id"),
-                by_id(score_texts(docs, F.col("doc_id") % 3 != 0).select("*", F.round("score", 3).alias("rounded")), "n_known", "train_tokens", "rounded"),
-                by_id(fingerprint_edits(docs), "edited_sha256", "fingerprint", "near_next")]
+                by_id(score_texts(docs, F.col("doc_id") % 3 != 0).select("*", F.round("score", 3).alias("rounded")), "n_known", "train_tokens", "rounded")]
 
     want = results()
     n_bytes = sum(len((r[1] or "").encode()) for r in made_up_documents())
@@ -369,6 +371,6 @@ def test_empty_tables_give_no_rows(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     for frame in (
         remove_repeated_passages(none), remove_repeated_strings(none), near_duplicate_groups(none), score_texts(none, F.lit(True)),
-        fingerprint_edits(none), identify_languages(none, F.lit(True)), score_toxicity(none, labels, F.lit(True)), mix_sources(none),
+        none.select(fingerprint("text")), identify_languages(none, F.lit(True)), score_toxicity(none, labels, F.lit(True)), mix_sources(none),
     ):
         assert frame.count() == 0
