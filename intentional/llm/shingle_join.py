@@ -6,8 +6,10 @@ them cannot have a partner and leaves the join.  The others are ordered with rar
 shingles first and indexed by a prefix that two similar sets must both touch:
 rare shingles on their own, frequent ones in pairs from a longer prefix.  Sets
 that meet in the index are verified exactly, first against one centre for each
-key, then only between groups that are still apart, so a large group of near
-copies costs a few comparisons for each member.
+key, so a large group of near copies costs a few comparisons for each member.
+Sets that still meet other groups are indexed again, by the shingles that are
+rarest among them, and verified between groups only; texts that fill in the same
+form without being similar hardly meet there.
 """
 
 from __future__ import annotations
@@ -163,8 +165,8 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(common * 100 >= PERCENT * (F.col("na") + F.col("nb") - common)).select("a", "b")
 
 
-def set_links(sets: DataFrame) -> DataFrame:
-    """Components (`node`, `root`) of all similar sets, from rows of signature, n_shingles, tokens and rare."""
+def _index(sets: DataFrame) -> DataFrame:
+    """One row (`key`, `id`, `n`, `alone`) for each index key of a set; `alone` counts the shingles outside `tokens`."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,15 +180,55 @@ def set_links(sets: DataFrame) -> DataFrame:
             columns = [pa.array(key), *(c.take(at) for c in (batch.column("signature"), batch.column("n_shingles"), alone))]
             yield pa.RecordBatch.from_arrays(columns, ["key", "id", "n", "alone"])
 
-    index = sets.mapInArrow(keyed, "key long, id long, n long, alone long")
+    return sets.mapInArrow(keyed, "key long, id long, n long, alone long")
 
+
+def _parity_maps(sets: DataFrame) -> DataFrame:
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = [np.asarray(t.values).view(np.uint64) for t in batch.column("tokens")]
             maps = pa.array([parity_map(t) for t in tokens], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("signature"), maps], ["id", "map"])
 
-    maps = sets.mapInArrow(mapped, "id long, map array<long>")
+    return sets.mapInArrow(mapped, "id long, map array<long>")
+
+
+def recounted(sets: DataFrame) -> DataFrame:
+    """The sets (`signature`, `n_shingles`, `tokens`) with shingles ordered by how many of these sets hold each one, rarest first.
+
+    Shingles of one set only leave `tokens`, and a set that keeps too few to have
+    a partner leaves the table.  What a family of texts has in common comes last.
+    """
+    held = sets.select("signature", "n_shingles", F.explode("tokens").alias("token"))
+    shared = held.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
+    ordered = F.sort_array(F.collect_list(F.struct("sets", "token")))["token"].alias("tokens")
+    by_set = held.join(shared, "token").groupBy("signature", "n_shingles").agg(ordered)
+    return by_set.where(F.size("tokens") * 100 >= F.col("n_shingles") * PERCENT)
+
+
+def prefixes(sets: DataFrame) -> DataFrame:
+    """One row for each shingle `key` by which a set can first meet a similar one.
+
+    `held` counts the set's `tokens`, `room` those from this one on: the most that
+    it has in common with a set that it first meets here.
+    """
+    held, n = F.size("tokens"), F.col("n_shingles")
+    prefix = held - F.ceil(n * PERCENT / 100).cast("int") + 1
+    found = sets.select(F.col("signature").alias("id"), n.alias("n"), held.alias("held"), F.posexplode(F.slice("tokens", F.lit(1), prefix)).alias("at", "key"))
+    return found.withColumn("room", F.col("held") - F.col("at")).drop("at")
+
+
+def _other_groups(index: DataFrame, roots: DataFrame) -> DataFrame:
+    """Index rows with their set's `root`, for keys under which several groups meet, and each key's largest group `main`."""
+    grouped = index.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    groups = grouped.groupBy("key", "root").count().groupBy("key")
+    main = groups.agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
+    return grouped.join(main.where("groups > 1").select("key", "main"), "key")
+
+
+def set_links(sets: DataFrame) -> DataFrame:
+    """Components (`node`, `root`) of all similar sets, from rows of signature, n_shingles, tokens and rare."""
+    index = _index(sets)
 
     def near(a: str, b: str):
         return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
@@ -198,18 +240,38 @@ def set_links(sets: DataFrame) -> DataFrame:
     best = met.groupBy("id", "centre").count().groupBy("id").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre"))
     links = connected(_verified(best.select(F.col("id").alias("a"), F.col("centre").alias("b")), sets))
     roots = links.select(F.col("node").alias("id"), "root")
-    grouped = index.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    # A key's largest group meets only sets outside it, so its members are never paired with each other.
-    main = grouped.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
-    grouped = grouped.join(main.where("groups > 1").select("key", "main"), "key").join(maps, "id")
-    other = grouped.where("root <> main").select("key", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "root", "alone", "map")))
-    differ = sum((F.bit_count(F.col("map")[i].bitwiseXOR(F.col("map2")[i])) for i in range(MAP_BITS // 64)), F.lit(0))
+    # Similar sets that are still apart meet under a key of the first index, so both are indexed again.
+    apart = _other_groups(index, roots).select(F.col("id").alias("signature")).distinct()
+    left = recounted(sets.join(apart, "signature", "left_semi")).checkpoint()
+    rows = _other_groups(prefixes(left), roots).join(_parity_maps(left), "id")
+    return connected(_verified(_similar_pairs(rows), left).unionAll(links.toDF("a", "b")))
+
+
+def _similar_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs (`a`, `b`) of sets from different groups that meet under a key and may be similar.
+
+    The smaller set of a pair must have more in common than its own prefix asks
+    for, so it takes part with the first half of its prefix only.  A family that
+    shares less than that has its common shingles behind that half.
+    """
+    outside = F.col("root") != F.col("main")
+    smaller = rows.where(F.col("room") * (100 + PERCENT) >= F.col("n") * 2 * PERCENT)
     both = F.col("n") + F.col("n2")
-    # Twice the most shingles that both may hold, against the least that similar sets have in common.
-    alike = (both - F.col("alone") - F.col("alone2") - differ) * (100 + PERCENT) >= both * 2 * PERCENT
-    pairs = grouped.join(other, "key").where(((F.col("root") == F.col("main")) | (F.col("root") < F.col("root2"))) & near("n", "n2") & alike)
-    pairs = pairs.select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct()
-    return connected(_verified(pairs, sets).unionAll(links.toDF("a", "b")))
+    differ = sum((F.bit_count(F.col("map")[i].bitwiseXOR(F.col("map2")[i])) for i in range(MAP_BITS // 64)), F.lit(0))
+
+    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
+        right = right.select("key", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "root", "held", "room", "map")))
+        return left.join(right, "key").where(
+            (F.struct("n", "id") < F.struct("n2", "id2"))
+            & (F.col("root") != F.col("root2"))
+            & (F.least("room", "room2") * (100 + PERCENT) >= both * PERCENT)
+            # Twice the most shingles that both may hold, against the least that similar sets have in common.
+            & ((F.col("held") + F.col("held2") - differ) * (100 + PERCENT) >= both * 2 * PERCENT)
+        )
+
+    # A key's largest group meets only sets outside it, so its members are never paired with each other.
+    pairs = meet(smaller, rows.where(outside)).unionAll(meet(smaller.where(outside), rows.where(~outside)))
+    return pairs.select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -143,6 +143,27 @@ def test_similar_sets_share_an_index_key():
             assert np.intersect1d(shingle_join.index_keys(part, small, 0), shingle_join.index_keys(own, large, 0)).size
 
 
+def test_filled_in_forms_are_linked_only_where_similar(spark):
+    """Made-up forms share most of their words; few pairs are similar, at sizes around each other's limit."""
+    pick = random.Random(5)
+    rows = []
+    for i in range(150):
+        words = [f"form{k}" for k in range(pick.choice((60, 70, 75)))]
+        for slot in range(0, len(words), 15):
+            words[slot] = f"{slot}-{pick.randrange(6)}"
+        rows.append((i, " ".join(words)))
+    want = plain_groups(rows)
+    assert 10 < len({group for *_, group in want}) < 140
+    assert by_id(near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")), "n_shingles", "component_id") == want
+
+
+def test_members_of_a_family_do_not_meet_by_what_all_have_in_common(spark):
+    forms = [(i, 100, [*range(80), *(1000 + 20 * (i // 2) + k for k in range(20))]) for i in range(40)]  # two of each
+    sets = shingle_join.recounted(spark.createDataFrame(forms, "signature long, n_shingles long, tokens array<long>"))
+    first_half = shingle_join.prefixes(sets).where("room * 180 >= n * 160")
+    assert {r.key for r in first_half.select("key").distinct().collect()}.isdisjoint(range(80))
+
+
 def test_components_reach_the_smallest_node(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 101), (5, 5)], "a long, b long")
     found = dict(tuple(r) for r in connected(links).collect())
