@@ -5,19 +5,25 @@ Each class gets a binary ``LinearSVC`` (mean hinge loss plus
 intercept, at most ``max_iter`` iterations); the prediction is the class
 whose model gives the largest margin, ties to the smaller label.
 
-Two steps around MLlib's ``OneVsRest``:
+Two things differ from MLlib's ``OneVsRest``, whose model class is used:
 
-* **Label indexing.**  MLlib wants classes 0..K-1.  The distinct training
-  labels are sorted, indexed, and predictions are mapped back to label
-  values, so a gap (labels {0, 5}) or a class lost by the split never shifts
+* **Label values.**  MLlib wants classes 0..K-1.  Here each distinct training
+  label is fitted against all others in ascending order, and predictions are
+  label values, so a gap (labels {0, 5}) or a class lost by the split never shifts
   a prediction.
 * **Occupied buckets only.**  When training rows use a small share of the
-  buckets, a ``VectorSlicer`` keeps just those.  Under standardization a
-  bucket that never occurs has zero variance and a zero weight, so the
-  slice changes no margin, while every solver iteration works on vectors a
-  fraction of the 2^18 width.  At most ``num_features`` indices reach the
-  driver.  When most buckets are used, slicing would cost more per row than
-  it saves and the vectors pass unchanged.
+  buckets, the solver gets just those; a ``VectorSlicer`` in the saved
+  pipeline names them.  Under standardization a bucket that never occurs has
+  zero variance and a zero weight, so the slice changes no margin, while
+  every solver iteration works on vectors a fraction of the 2^18 width.  At
+  most ``num_features`` indices reach the driver.  The training rows are
+  renumbered by a lookup of their own terms (:func:`sliced`), as the slicer
+  goes through all its buckets for every row.
+
+The solver keeps its own copy of the rows in memory for each class.  The
+vectors it starts from are therefore kept on disk, and classes are fitted at
+the same time only while their copies are small: many large copies would push
+each other out of memory in every iteration.
 
 The first stage and the classifier are saved as one ``PipelineModel``
 together with the feature settings and the label set.  Scoring does not use
@@ -29,14 +35,18 @@ work in stream micro-batches too.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LinearSVC, OneVsRest
+from pyspark.ml.classification import LinearSVC, OneVsRestModel
 from pyspark.ml.feature import SQLTransformer, VectorSlicer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intentional.functions.text import FeatureSettings, add_features
@@ -45,6 +55,10 @@ from intentional.operators.linear import LinearScorer
 
 KIND = "one_vs_rest_svm"
 
+# Classes are fitted at the same time while the solver's copies of the rows, one for each, take less memory than this.
+CONCURRENT_BYTES = 1 << 30
+TERM_BYTES = 16
+
 
 def linear_scorer(spark: SparkSession, models, labels: list[float], buckets: list[int],
                   settings: FeatureSettings) -> LinearScorer:
@@ -80,10 +94,33 @@ def _first_stage(buckets: list[int], settings: FeatureSettings, slice_fraction:
     return SQLTransformer(statement="SELECT *, features AS _x FROM __THIS__")
 
 
-def _occupied_buckets(features: DataFrame) -> list[int]:
+def sliced(features: Column, buckets: list[int], num_features: int) -> Column:
+    """What a ``VectorSlicer`` of these ascending buckets makes of vectors that use no others."""
+    place = np.zeros(num_features, np.int32)
+    place[buckets] = np.arange(len(buckets))
+
+    @F.arrow_udf(VectorUDT())
+    def renumber(indices: pa.Array, values: pa.Array) -> pa.Array:
+        n = len(indices)
+        places = pa.ListArray.from_arrays(indices.offsets, pa.array(place[indices.values.to_numpy()]))
+        parts = [pa.array(np.zeros(n, np.int8)), pa.array(np.full(n, len(buckets), np.int32)), places, values]
+        return pa.StructArray.from_arrays(parts, ["type", "size", "indices", "values"])
+
+    vector = F.unwrap_udt(features)
+    return renumber(vector.getField("indices"), vector.getField("values"))
+
+
+def _training_vectors(feats: DataFrame, first, buckets: list[int], settings: FeatureSettings) -> DataFrame:
+    """label and ``_x``, the vectors after the first stage, kept on disk."""
+    x = sliced(F.col("features"), buckets, settings.num_features) if isinstance(first, VectorSlicer) else F.col("features")
+    return feats.select("label", x.alias("_x")).persist(StorageLevel.DISK_ONLY)
+
+
+def _occupied_buckets(features: DataFrame) -> tuple[list[int], int]:
+    """The buckets in use, and the number of terms of all rows."""
     idx = F.unwrap_udt(F.col("features")).getField("indices")
-    rows = features.select(F.explode(idx).alias("b")).distinct().collect()
-    return sorted(int(r["b"]) for r in rows)
+    rows = features.select(F.explode(idx).alias("b")).groupBy("b").count().toArrow()
+    return sorted(rows["b"].to_pylist()), sum(rows["count"].to_pylist())
 
 
 @dataclass
@@ -183,25 +220,34 @@ def fit_one_vs_rest_svm(train: DataFrame, text_col: str = "message", label_col:
                         parallelism: int | None = None, slice_fraction: float = 0.25) -> OneVsRestSvm:
     """Fit one binary linear SVM per distinct training label.
 
-    The K binary fits run concurrently (``parallelism``, by default K capped at
-    the cluster's task slots); each fit's gradient passes are Spark jobs.
+    ``parallelism`` binary fits run at a time, by default as many as fit in
+    ``CONCURRENT_BYTES``; each fit's gradient passes are Spark jobs.
     """
     feats = add_features(train.select(F.col(label_col).alias("label"), F.col(text_col).alias("_t")), "_t", settings)
-    feats = feats.select("label", "features").persist()
+    feats = feats.select("label", "features").persist(StorageLevel.DISK_ONLY)
+    data = feats
     try:
         labels = [float(r["label"]) for r in feats.select("label").distinct().orderBy("label").collect()]
         if len(labels) < 2:
             raise ValueError("one-vs-rest needs at least two training labels")
-        buckets = _occupied_buckets(feats) or [0]
-        index = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("label")) - 1
-        data = feats.select(index.cast("double").alias("_y"), "features")
-        first = _first_stage(buckets, settings, slice_fraction)
+        buckets, n_terms = _occupied_buckets(feats)
+        first = _first_stage(buckets or [0], settings, slice_fraction)
+        data = _training_vectors(feats, first, buckets or [0], settings)
         svm = LinearSVC(featuresCol="_x", labelCol="_y", maxIter=max_iter, regParam=reg_param)
         if parallelism is None:
-            parallelism = max(1, min(len(labels), train.sparkSession.sparkContext.defaultParallelism))
-        ovr = OneVsRest(classifier=svm, featuresCol="_x", labelCol="_y", parallelism=parallelism)
-        model = ovr.fit(first.transform(data))
+            parallelism = max(1, min(len(labels), CONCURRENT_BYTES // (TERM_BYTES * n_terms + 1)))
+
+        def fit(label: float):
+            return svm.fit(data.select((F.col("label") == F.lit(label)).cast("double").alias("_y"), "_x"))
+
+        with ThreadPoolExecutor(parallelism) as pool:
+            fits = [pool.submit(inheritable_thread_target(train.sparkSession)(fit), label) for label in labels]
+            model = OneVsRestModel([f.result() for f in fits])
+        # What OneVsRest would set; a saved model names them.
+        for param, value in ((model.classifier, svm), (model.featuresCol, "_x"), (model.labelCol, "_y")):
+            model.set(param, value)
     finally:
+        data.unpersist()
         feats.unpersist()
     return OneVsRestSvm(labels, PipelineModel(stages=[first, model]), settings, max_iter, reg_param)
 
@@ -240,11 +286,15 @@ def binary_svm(train: DataFrame, text_col: str = "message", label_col: str = "la
                settings: FeatureSettings = FeatureSettings(), slice_fraction: float = 0.25) -> BinarySvm:
     """Fit one binary LinearSVC on 0/1 labels."""
     feats = add_features(train.select(F.col(label_col).alias("label"), F.col(text_col).alias("_t")), "_t", settings)
-    feats = feats.select("label", "features").persist()
+    feats = feats.select("label", "features").persist(StorageLevel.DISK_ONLY)
+    data = feats
     try:
-        first = _first_stage(_occupied_buckets(feats) or [0], settings, slice_fraction)
+        buckets = _occupied_buckets(feats)[0] or [0]
+        first = _first_stage(buckets, settings, slice_fraction)
+        data = _training_vectors(feats, first, buckets, settings)
         svm = LinearSVC(featuresCol="_x", labelCol="label", maxIter=max_iter, regParam=reg_param)
-        model = svm.fit(first.transform(feats))
+        model = svm.fit(data)
     finally:
+        data.unpersist()
         feats.unpersist()
     return BinarySvm(PipelineModel(stages=[first, model]), settings)

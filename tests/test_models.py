@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from intentional.functions.text import NUM_FEATURES, FeatureSettings, add_features, sparse_terms
-from intentional.operators import linear, metrics
+from intentional.operators import linear, metrics, svm
 from intentional.operators.model_store import NotAModelFolder
 from intentional.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from intentional.operators.svm import OneVsRestSvm, binary_svm, fit_one_vs_rest_svm
@@ -192,6 +192,38 @@ def test_svm_labels_requests(spark, scratch_dir):
     assert again == got
 
 
+def test_sliced_vectors_equal_those_of_the_slicer(spark):
+    from pyspark.ml.feature import VectorSlicer
+
+    rows = add_features(spark.createDataFrame([(m,) for m, _ in LABELLED] + [("one",)], "message string"), "message")
+    buckets = sorted({b for r in rows.collect() for b in r["features"].indices.tolist()})
+    both = VectorSlicer(inputCol="features", outputCol="want", indices=buckets).transform(rows).withColumn(
+        "got", svm.sliced(F.col("features"), buckets, NUM_FEATURES))
+    assert all(r["got"] == r["want"] and r["got"].size == len(buckets) for r in both.collect())
+
+
+def test_classes_with_many_rows_are_fitted_one_after_another(spark, monkeypatch):
+    running, most = [], []
+
+    class Watched(svm.LinearSVC):
+        def fit(self, *args):
+            running.append(1)
+            most.append(len(running))
+            try:
+                return super().fit(*args)
+            finally:
+                running.pop()
+
+    monkeypatch.setattr(svm, "LinearSVC", Watched)
+    train = spark.createDataFrame(LABELLED, "message string, label double")
+    together = fit_one_vs_rest_svm(train, max_iter=3).coefficient_matrix()
+    assert max(most) > 1
+    most.clear()
+    monkeypatch.setattr(svm, "CONCURRENT_BYTES", 1)
+    assert fit_one_vs_rest_svm(train, max_iter=3).coefficient_matrix() == pytest.approx(together, abs=1e-9)
+    assert most == [1] * 6
+
+
 def test_scores_are_summed_without_a_row_per_term(spark, monkeypatch):
     model = fit_naive_bayes(spark.createDataFrame(LABELLED, "message string, label double"), settings=FeatureSettings(idf=True))
     texts = [m for m, _ in REQUESTS] + ["one", "", None, "an unknown pair of words"]
