@@ -113,9 +113,9 @@ def test_stage_counts_and_preparation_agree_on_nan(spark):
     assert prepare.preparation_flags(corpus).where("_prepared").count() == prepare.prepare_corpus(corpus).count() == 1
 
 
-def test_preparation_parses_a_label_once_to_test_it_and_once_to_return_it(spark):
+def test_preparation_trims_labels_without_regular_expressions(spark):
     rows = [(1, "a b", " 2 "), (2, "a b", "NaN"), (3, "a b", "-1"), (4, "a b", "2.5"), (5, None, "1"), (None, "a b", "1"),
             (6, "a b", None), (7, "a b", "-0"), (8, "a b", "x")]
     got = prepare.prepare_corpus(spark.createDataFrame(rows, "utterance_id long, message string, label string"))
     assert sorted((r["utterance_id"], str(r["label"])) for r in got.collect()) == [(1, "2.0"), (7, "0.0")]
-    assert got._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(") <= 2
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 0
