@@ -155,6 +155,20 @@ def test_naive_bayes_save_load_and_refusals(spark, scratch_dir):
         m.save(spark, data_folder)
 
 
+def test_idf_weighted_fit_reads_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def watched(text):
+        read.add(1)
+        return text
+
+    rows = [("a b c", 0.0), ("b c d", 1.0), ("c d", 0.0)]
+    train = spark.createDataFrame(rows, "message string, label double").withColumn("message", watched("message"))
+    fit_naive_bayes(train, settings=FeatureSettings(idf=True))
+    assert read.value == len(rows)
+
+
 def test_idf_weighted_model_matches_brute_force(spark):
     rows = [("book a room", 0.0), ("book a table", 0.0), ("cancel a room", 1.0)]
     m = fit_naive_bayes(spark.createDataFrame(rows, "message string, label double"),
