@@ -206,6 +206,22 @@ def test_svm_labels_requests(spark, scratch_dir):
     assert again == got
 
 
+def test_svm_scores_rows_where_they_are_read(spark):
+    model = fit_one_vs_rest_svm(spark.createDataFrame(LABELLED, "message string, label double"), max_iter=5)
+    buckets, weights = model._buckets(), model.coefficient_matrix()
+    texts = ["", LABELLED[0][0], "one", None, LABELLED[-1][0] + " " + LABELLED[0][0], "never seen before"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, message string").coalesce(1)
+    scored = model.margins(rows, ["id"], "message")
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    got = {r["id"]: r["margins"] for r in scored.collect()}
+    counts = {r["id"]: r["features"] for r in add_features(rows.where("message is not null"), "message").collect()}
+    assert got.keys() == set(range(len(texts))) and got[3] is None
+    for i, x in counts.items():
+        want = [m.intercept + sum(w[buckets.index(b)] * n for b, n in zip(x.indices, x.values) if b in buckets)
+                for m, w in zip(model.ovr.models, weights)]
+        assert got[i] == pytest.approx(want)
+
+
 def test_sliced_vectors_equal_those_of_the_slicer(spark):
     from pyspark.ml.feature import VectorSlicer
 
