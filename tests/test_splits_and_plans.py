@@ -118,4 +118,6 @@ def test_preparation_trims_labels_without_regular_expressions(spark):
             (6, "a b", None), (7, "a b", "-0"), (8, "a b", "x")]
     got = prepare.prepare_corpus(spark.createDataFrame(rows, "utterance_id long, message string, label string"))
     assert sorted((r["utterance_id"], str(r["label"])) for r in got.collect()) == [(1, "2.0"), (7, "0.0")]
-    assert got._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 0
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 0
+    assert "try_cast(trim(" not in plan and "RLIKE(trim(" not in plan
