@@ -27,10 +27,11 @@ each other out of memory in every iteration.
 
 The first stage and the classifier are saved as one ``PipelineModel``
 together with the feature settings and the label set.  Scoring does not use
-``OneVsRestModel.transform``, which adds up one class after another: a
-:class:`MarginScorer` takes all margins of a row from the class models'
-coefficients (already on the raw-count scale) where the row is read.  Nothing
-is shuffled, so the training rows can be scored as well as a few test rows.
+``OneVsRestModel.transform``: the class models' coefficients (already on
+the raw-count scale) become a :class:`LinearScorer`, the same JVM-side
+join and aggregate that scores Naive Bayes, so predictions need no Python and
+work in stream micro-batches too.  ``margins`` serves the far larger training
+side: it takes all margins of a row where the row is read, without a shuffle.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import PipelineModel
@@ -50,7 +52,7 @@ from pyspark.sql import functions as F
 
 from intentional.functions.text import FeatureSettings, add_features
 from intentional.operators import model_store
-from intentional.operators.linear import ClassScores
+from intentional.operators.linear import LinearScorer
 
 KIND = "one_vs_rest_svm"
 
@@ -59,52 +61,56 @@ CONCURRENT_BYTES = 1 << 30
 TERM_BYTES = 16
 
 
-@dataclass
-class MarginScorer(ClassScores):
-    """Margins ``w.x + b`` of K class models; tasks get the buckets with a weight, K doubles each."""
+def linear_scorer(spark: SparkSession, models, labels: list[float], buckets: list[int],
+                  settings: FeatureSettings) -> LinearScorer:
+    """A scorer from fitted ``LinearSVCModel``s over the given (sliced) buckets.
 
-    intercepts: np.ndarray
-    place: np.ndarray  # of every bucket in ``weights``; 0 for a bucket without weight
-    weights: np.ndarray
-    settings: FeatureSettings
+    The weight table (at most ``num_features`` rows of K doubles, model-sized)
+    is built once from the coefficients and checkpointed.
+    """
+    coef = np.vstack([m.coefficients.toArray() for m in models])
+    nz = np.nonzero(np.any(coef != 0.0, axis=0))[0]
+    pdf = pd.DataFrame({"bucket": np.asarray(buckets, dtype=np.int32)[nz]})
+    for i in range(coef.shape[0]):
+        pdf[f"c{i}"] = coef[i, nz]
+    prev = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled", "false")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    try:
+        schema = "bucket int, " + ", ".join(f"c{i} double" for i in range(coef.shape[0]))
+        local = spark.createDataFrame(pdf, schema)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", prev)
+    table = local.select(
+        "bucket", F.lit(1.0).alias("weight"),
+        F.array(*[F.col(f"c{i}") for i in range(coef.shape[0])]).alias("coef"),
+    ).checkpoint(eager=True)
+    intercepts = [float(m.intercept) for m in models]
+    return LinearScorer(list(labels), intercepts, [0.0] * len(intercepts), table, settings)
 
-    @staticmethod
-    def of(models, labels: list[float], buckets: list[int], settings: FeatureSettings) -> "MarginScorer":
-        """A scorer from fitted ``LinearSVCModel``s over the given (sliced) buckets."""
-        coef = np.vstack([m.coefficients.toArray() for m in models])
-        used = np.nonzero(np.any(coef != 0.0, axis=0))[0]
-        place = np.zeros(settings.num_features, np.int32)
-        place[np.asarray(buckets)[used]] = np.arange(1, len(used) + 1)
-        weights = np.vstack([np.zeros(len(models)), coef[:, used].T])
-        return MarginScorer(list(labels), np.array([m.intercept for m in models]), place, weights, settings)
-
-    def _margins(self, features: Column) -> Column:
-        intercepts, place, weights = self.intercepts, self.place, self.weights
-
-        @F.arrow_udf("array<double>")
-        def margins(indices: pa.Array, values: pa.Array) -> pa.Array:
-            ends = np.cumsum(np.diff(indices.offsets.to_numpy()))
-            starts = np.concatenate([[0], ends[:-1]])
-            filled = ends > starts
-            sums = np.tile(intercepts, (len(ends), 1))
-            if filled.any():
-                terms = weights[place[indices.flatten().to_numpy()]] * values.flatten().to_numpy()[:, None]
-                sums[filled] += np.add.reduceat(terms, starts[filled], axis=0)
-            offsets = np.arange(0, sums.size + 1, len(intercepts), dtype=np.int32)
-            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(sums.ravel()))
-
-        vector = F.unwrap_udt(features)
-        # Spark would repeat a deterministic function for each filter on its result.
-        return margins.asNondeterministic()(vector.getField("indices"), vector.getField("values"))
-
-    def scores(self, df: DataFrame, key_cols: list[str], text_col: str,
-               carry_cols: list[str] | tuple = ()) -> DataFrame:
-        """keys, carried columns, ``_has_text`` and ``scores`` (K margins) of every row."""
-        keys = list(dict.fromkeys([*key_cols, *carry_cols]))
-        text = F.col(text_col)
-        base = df.select(*keys, F.coalesce(text, F.lit("")).alias("_text"), text.isNotNull().alias("_has_text"))
-        feats = add_features(base, "_text", self.settings)
-        return feats.select(*keys, "_has_text", self._margins(F.col("features")).alias("scores"))
+
+def row_margins(coef: np.ndarray, intercepts: list[float], buckets: list[int], num_features: int):
+    """A function of sparse vectors' indices and values that gives the K margins ``w.x + b`` of each.
+
+    Tasks get the buckets that have a weight, with K doubles each.
+    """
+    used = np.nonzero(np.any(coef != 0.0, axis=0))[0]
+    place = np.zeros(num_features, np.int32)  # 0 for a bucket without weight
+    place[np.asarray(buckets)[used]] = np.arange(1, len(used) + 1)
+    weights = np.vstack([np.zeros(len(coef)), coef[:, used].T])
+
+    @F.arrow_udf("array<double>")
+    def margins(indices: pa.Array, values: pa.Array) -> pa.Array:
+        ends = np.cumsum(np.diff(indices.offsets.to_numpy()))
+        starts = np.concatenate([[0], ends[:-1]])
+        filled = ends > starts
+        sums = np.tile(intercepts, (len(ends), 1))
+        if filled.any():
+            terms = weights[place[indices.flatten().to_numpy()]] * values.flatten().to_numpy()[:, None]
+            sums[filled] += np.add.reduceat(terms, starts[filled], axis=0)
+        offsets = np.arange(0, sums.size + 1, len(intercepts), dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(sums.ravel()))
+
+    return margins.asNondeterministic()  # Spark repeats a deterministic function for each filter on its result
 
 
 def _first_stage(buckets: list[int], settings: FeatureSettings, slice_fraction: float):
@@ -155,7 +161,7 @@ class OneVsRestSvm:
     def num_classes(self) -> int:
         return len(self.labels)
 
-    _scorer: MarginScorer | None = None
+    _scorer: LinearScorer | None = None
 
     @property
     def slicer(self) -> VectorSlicer | None:
@@ -174,27 +180,33 @@ class OneVsRestSvm:
         """K x d weights of the class models over the (sliced) buckets, raw-count scale."""
         return np.vstack([m.coefficients.toArray() for m in self.ovr.models])
 
-    def scorer(self) -> MarginScorer:
-        """The class models as one scorer: intercepts plus nonzero bucket weights."""
+    def scorer(self, spark: SparkSession) -> LinearScorer:
+        """The class models as one linear scorer: intercepts plus nonzero bucket weights."""
         if self._scorer is None:
-            self._scorer = MarginScorer.of(self.ovr.models, self.labels, self._buckets(), self.settings)
+            self._scorer = linear_scorer(spark, self.ovr.models, self.labels, self._buckets(), self.settings)
         return self._scorer
 
     def margins(self, df: DataFrame, key_cols: list[str], text_col: str,
                 carry_cols: list[str] | tuple = ()) -> DataFrame:
-        """keys, carried columns and ``margins`` (K margins w.x + b on raw counts).
+        """keys, carried columns and ``margins`` (K margins w.x + b on raw counts) of every row.
 
         Rows with a null text get null margins.
         """
-        s = self.scorer().scores(df, key_cols, text_col, carry_cols)
-        keep = [c for c in s.columns if c not in ("scores", "_has_text")]
-        return s.select(*keep, F.when(F.col("_has_text"), F.col("scores")).alias("margins"))
+        keys = list(dict.fromkeys([*key_cols, *carry_cols]))
+        text = F.col(text_col)
+        rows = df.select(*keys, F.coalesce(text, F.lit("")).alias("_text"), text.isNotNull().alias("_has_text"))
+        x = F.unwrap_udt(F.col("features"))
+        of = row_margins(self.coefficient_matrix(), [float(m.intercept) for m in self.ovr.models], self._buckets(),
+                         self.settings.num_features)
+        scored = add_features(rows, "_text", self.settings).select(
+            *keys, "_has_text", of(x.getField("indices"), x.getField("values")).alias("_m"))
+        return scored.select(*keys, F.when(F.col("_has_text"), F.col("_m")).alias("margins"))
 
     def predict(self, df: DataFrame, key_cols: list[str], text_col: str,
                 carry_cols: list[str] | tuple = ()) -> DataFrame:
         """keys, carried columns, ``prediction`` (the label of the largest margin,
         ties to the smaller) and that ``margin``."""
-        sc = self.scorer()
+        sc = self.scorer(df.sparkSession)
         return sc.top(sc.scores(df, key_cols, text_col, carry_cols), with_softmax=False)
 
     def weights(self, spark: SparkSession) -> DataFrame:
@@ -278,7 +290,7 @@ class BinarySvm:
 
     pipeline: PipelineModel  # first stage, LinearSVCModel
     settings: FeatureSettings
-    _scorer: MarginScorer | None = None
+    _scorer: LinearScorer | None = None
 
     def _buckets(self) -> list[int]:
         first = self.pipeline.stages[0]
@@ -289,7 +301,8 @@ class BinarySvm:
     def predict(self, df: DataFrame, key_cols: list[str], text_col: str,
                 carry_cols: list[str] | tuple = ()) -> DataFrame:
         if self._scorer is None:
-            self._scorer = MarginScorer.of([self.pipeline.stages[-1]], [1.0], self._buckets(), self.settings)
+            self._scorer = linear_scorer(df.sparkSession, [self.pipeline.stages[-1]], [1.0], self._buckets(),
+                                         self.settings)
         s = self._scorer.scores(df, key_cols, text_col, carry_cols)
         keep = [c for c in s.columns if c not in ("scores", "_has_text")]
         margin = F.col("scores")[0]
