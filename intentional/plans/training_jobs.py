nb_select_and_train: shuffle texts by utterance, not their scores

Symptom: nb_select_and_train shuffled 712 MB for 0.06 GB of utterances.
Evidence: 540 MB of it were sums for 24 candidate functions, one record for each utterance, sent to be added up by utterance.
Fix: Partition the utterances by id before they are scored, so the sums need no shuffle; the number of tasks follows the number of rows, which bounds the sums that a task holds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2237 -> 2200 s, shuffle 5.44 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 61 -> 46 s, peak JVM execution memory of a task 679 -> 235 MB; at 6 GB of input CPU 12995 -> 9833 s, shuffle 32.52 -> 5.78 GB, spill 30.61 -> 0.00 GB, read 7.32 -> 7.32 GB, longest task 129 -> 72 s, peak JVM execution memory of a task 1082 -> 403 MB; with hot keys, at 1 GB of input CPU 2309 -> 2103 s, shuffle 5.44 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 65 -> 42 s, peak JVM execution memory of a task 679 -> 235 MB.

@@ -7,6 +7,8 @@ sources follow by adding and subtracting counts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ FOLDS = 3
 #: Settings tried by cross-validation, the preferred one first: (weight by inverse document frequency, smoothing).
 CANDIDATES = [(False, 1.0), (False, 0.1), (True, 1.0), (True, 0.1)]
 
+#: Utterances that one task scores by all candidates; it holds their sums in memory.
+SCORED_PER_TASK = 100_000
+
 #: Predictions at least this sure of another label make a training row a suspect.
 SUSPECT_PROBABILITY = 0.9
 
@@ -37,6 +42,10 @@ def fold_of(message: Column, folds: int = FOLDS) -> Column:
     return F.conv(F.substring(F.md5(message), 1, 2), 16, 10).cast("int") % folds
 
 
+def _with_fold(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("fold", fold_of(F.col("message")))
+
+
 def _labels(counts: DataFrame) -> list[float]:
     return [r["label"] for r in counts.select("label").distinct().orderBy("label").collect()]
 
@@ -122,18 +131,30 @@ def candidate_table(counts: DataFrame, labels: list[float], candidates: list[tup
     return wide.join(F.broadcast(totals), "fold").select("fold", "bucket", F.array(*functions).alias("f"))
 
 
+def fold_scores(utterances: DataFrame, counts: DataFrame, table: DataFrame, n_functions: int) -> DataFrame:
+    """(utterance_id, label, fold, scores) of all prepared rows, scored by the functions of their fold.
+
+    Scores are summed by utterance.  The rows are partitioned by it before they are
+    scored, so the shuffle carries their text and not a sum for each function.
+    """
+    n_rows = counts.where(F.col("bucket") == ROWS).agg(F.sum("df")).first()[0] or 0
+    n_tasks = max(2 * utterances.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / SCORED_PER_TASK))
+    rows = _with_fold(prepare_corpus(utterances.repartition(n_tasks, "utterance_id")))
+    return score_by_group(rows, ["utterance_id", "label"], ["fold"], table, n_functions)
+
+
 def nb_select_and_train(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Compare the candidates by cross-validation, then train the best one on all prepared rows and save it.
 
     The counts of the folds are made once.  They serve every candidate, and their sum is the final model.
     """
-    rows = prepare_corpus(read_table(spark, base_dir, "utterances")).withColumn("fold", fold_of(F.col("message")))
-    counts = bucket_counts(rows, ["fold"])
+    utterances = read_table(spark, base_dir, "utterances")
+    counts = bucket_counts(_with_fold(prepare_corpus(utterances)), ["fold"])
     labels = _labels(counts)
     n_functions = len(CANDIDATES) * len(labels)
     table = bounded_broadcast(candidate_table(counts, labels, CANDIDATES), FOLDS * FeatureSettings().num_features,
                               8 * n_functions + 32)
-    scored = score_by_group(rows, ["utterance_id", "label"], ["fold"], table, n_functions)
+    scored = fold_scores(utterances, counts, table, n_functions)
     predictions = [
         F.struct(F.lit(i).alias("candidate"),
                  best_label(F.slice("scores", i * len(labels) + 1, len(labels)), labels).alias("prediction"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from intentional.functions.text import NUM_FEATURES, add_features, sparse_terms
-from intentional.operators.count_tables import best_label, bucket_counts, model_of, model_table, score_by_group
+from intentional.operators.count_tables import (
+    ROWS, TERMS, best_label, bucket_counts, model_of, model_table, score_by_group)
 from intentional.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from intentional.operators.prepare import prepare_corpus
 from intentional.plans import model_jobs, training_jobs
@@ -129,6 +130,21 @@ def test_cross_validation_matches_plain_python(spark, scratch_dir, scale):
     assert (saved.settings.idf, saved.smoothing, sum(saved.class_counts)) == (*best, len(rows))
 
 
+def test_folds_are_scored_with_one_shuffle_which_carries_texts(spark):
+    # Made-up rows: one id comes twice, one text is empty, and two rows are not fit for training.
+    rows = [(1, "book a room", "1"), (1, "book a room", "1"), (2, None, "1"), (3, "", "0"), (4, "move it now", "x"),
+            (5, "move it now", "0")]
+    texts = spark.createDataFrame(rows, "utterance_id long, message string, label string")
+    counts = bucket_counts(prepare_corpus(texts).withColumn("fold", training_jobs.fold_of(F.col("message"))), ["fold"])
+    functions = [(fold, bucket, [f]) for fold in range(3) for bucket, f in ((ROWS, 1.0), (TERMS, 10.0))]
+    table = F.broadcast(spark.createDataFrame(functions, "fold int, bucket int, f array<double>"))
+    scored = training_jobs.fold_scores(texts, counts, table, 1)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count("Exchange hashpartitioning(utterance_id") == 1
+    assert sorted((r["utterance_id"], r["label"], r["scores"]) for r in scored.collect()) == [
+        (1, 1.0, [42.0]), (3, 0.0, [1.0]), (5, 0.0, [21.0])]
+
+
 def test_weighted_model_from_counts_equals_a_fit(spark):
     from intentional.functions.text import FeatureSettings
 
