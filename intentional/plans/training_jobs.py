@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +92,8 @@ def nb_monthly_update(spark: SparkSession, base_dir: str, model_dir: str | None
     A running service calls :func:`score_and_add` with the rows of the month just ended.
     """
     rows = prepare_corpus(read_table(spark, base_dir, "utterances"))
+    # Every month is filtered from these rows twice.  Kept on disk, they are read and prepared once and take no memory.
+    rows = rows.select("utterance_id", "message", "label", "created_at").persist(StorageLevel.DISK_ONLY)
     months = rows.select(F.trunc("created_at", "month").alias("m")).distinct().orderBy("m").collect()
     path, model, report = model_dir or new_output_dir(spark, "nb_monthly"), None, []
     for (month,) in months:
@@ -99,6 +102,7 @@ def nb_monthly_update(spark: SparkSession, base_dir: str, model_dir: str | None
                          & (F.col("created_at") < F.add_months(start, 1).cast("timestamp_ntz")))
         model, got = score_and_add(spark, new, path, model)
         report.append((month, got["n_train"], got["n_test"], got["accuracy"], got["weighted_f1"]))
+    rows.unpersist()
     return spark.createDataFrame(report, "month date, n_train bigint, n_test bigint, accuracy double, weighted_f1 double")
 
 

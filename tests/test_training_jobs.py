@@ -97,6 +97,29 @@ def test_monthly_versions_equal_fresh_fits(spark, scratch_dir, scale):
     assert model_tables(NaiveBayesModel.load(spark, path)) == model_tables(fit_naive_bayes(utterances(spark, scale)))
 
 
+def test_months_share_one_reading_of_the_table(spark, scratch_dir, monkeypatch):
+    # Made-up rows: a repeated id, an empty and a missing text, and times at both ends of a month.
+    rows = [(1, "book a room", "0", "2026-01-31 23:59:59"), (2, "move it now", "1", "2026-01-01 00:00:00"),
+            (3, "book a room", "0", "2026-02-01 00:00:00"), (3, "book a room", "0", "2026-02-01 00:00:00"),
+            (4, "", "1", "2026-02-28 12:00:00"), (5, None, "1", "2026-03-01 00:00:00"), (6, "move it", "x", "2026-03-02 00:00:00")]
+    table = spark.createDataFrame(rows, "utterance_id long, message string, label string, created_at string")
+    table.withColumn("created_at", F.col("created_at").cast("timestamp_ntz")).write.parquet(f"{scratch_dir}/utterances.parquet")
+    plans, score_and_add = [], training_jobs.score_and_add
+
+    def recorded(session, new_rows, *others):
+        plans.append(new_rows._jdf.queryExecution().executedPlan().toString())
+        return score_and_add(session, new_rows, *others)
+
+    monkeypatch.setattr(training_jobs, "score_and_add", recorded)
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    got = training_jobs.nb_monthly_update(spark, scratch_dir, f"{scratch_dir}/monthly").orderBy("month").collect()
+    # Rows that share an id are scored as one and counted each.
+    assert [(str(r["month"]), r["n_train"], r["n_test"], r["accuracy"]) for r in got] == [
+        ("2026-01-01", 0, 2, None), ("2026-02-01", 2, 3, 0.5)]
+    assert len(plans) == 2 and all("InMemoryTableScan" in p for p in plans)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
 def test_rows_are_added_to_a_saved_model_without_the_old_rows(spark, scratch_dir):
     old = [("book a room", 0.0), ("book a table", 0.0), ("hello", 3.0)]
     new = [("cancel a room", 1.0), ("book a room", 1.0)]
